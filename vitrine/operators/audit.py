@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.frames import union_all
 from vitrine.functions.money import summed
 from vitrine.functions.text import fold_query, search_tokens
 from vitrine.operators.reconcile import lines_differ, totals_differ
@@ -29,10 +30,7 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, df in sorted(tables.items())
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("table_name")
+    return union_all(parts).orderBy("table_name")
 
 
 def orders_by_status(orders: DataFrame) -> DataFrame:

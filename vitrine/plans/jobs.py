@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.frames import union_all
 from vitrine.operators import audit as A
 from vitrine.operators import checks as Q
 from vitrine.operators import gold as G
@@ -295,10 +296,7 @@ def source_audit_report(spark: SparkSession, folder: str) -> DataFrame:
         )
         for name, job in SOURCE_AUDITS
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def top_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

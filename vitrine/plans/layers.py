@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.frames import union_all
 from vitrine.operators import gold as G
 from vitrine.plans import suite
 from vitrine.plans.models import silver_views
@@ -38,10 +39,7 @@ PUBLICATION_SCHEMA = T.StructType([
 
 
 def _union(spark: SparkSession, reports: Sequence[DataFrame]) -> DataFrame:
-    out = spark.createDataFrame([], suite.REPORT_SCHEMA)
-    for r in reports:
-        out = out.unionByName(r)
-    return out
+    return union_all([spark.createDataFrame([], suite.REPORT_SCHEMA), *reports])
 
 
 def bronze_report(spark: SparkSession, bronze_folder: str, tables: Sequence[str]) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.frames import union_all
 from vitrine.operators import checks as Q
 from vitrine.operators import rules as R
 from vitrine.schemas import GOLD_CONTRACTS
@@ -251,10 +252,7 @@ def count_violations(spark: SparkSession, checks: Sequence[Check],
         parts.append(_count_row_checks(layer, table, group, relations[table]))
     if not parts:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def _report_row(layer: str, table: str, name: str, violations: Column) -> list[Column]:
@@ -292,10 +290,25 @@ def _count_row_checks(layer: str, table: str, group: Sequence[Check], df: DataFr
     )
 
 
+def _key_counts(df: DataFrame, column: str) -> DataFrame:
+    """(key, rows) of the non-null values of ``column``, combined map-side.
+
+    Unique checks and both sides of relationship checks use this same
+    aggregate, so Spark computes it once per relation and column and reuses
+    its shuffle wherever it recurs in the report.
+    """
+    return (
+        df.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("__key"))
+        .agg(F.count(F.lit(1)).alias("__rows"))
+    )
+
+
 def _count_one(c: Check, relations: Mapping[str, DataFrame]) -> DataFrame:
     df = relations.get(c.table)
     if c.kind == "unique":
-        return _count_rows(Q.check_unique(df, c.column), c.layer, c.table, c.name)
+        repeated = _key_counts(df, c.column).where(F.col("__rows") > 1)
+        return _count_rows(repeated, c.layer, c.table, c.name)
     if c.kind == "accepted":
         return _count_rows(Q.check_accepted_values(df, c.column, c.values), c.layer, c.table, c.name)
     if c.kind == "composite":
@@ -303,15 +316,11 @@ def _count_one(c: Check, relations: Mapping[str, DataFrame]) -> DataFrame:
     if c.kind == "grain":
         return _count_rows(Q.check_grain(df, c.columns), c.layer, c.table, c.name)
     if c.kind == "relationship":
-        keys = (
-            df.where(F.col(c.column).isNotNull())
-            .groupBy(F.col(c.column).alias("__child_key"))
-            .agg(F.count(F.lit(1)).alias("__rows"))
+        keys = _key_counts(df, c.column)
+        parent = _key_counts(relations[c.parent], c.parent_field).select(
+            F.col("__key").alias("__parent_key")
         )
-        parent = relations[c.parent].select(F.col(c.parent_field).alias("__parent_key")).where(
-            F.col("__parent_key").isNotNull()
-        ).distinct()
-        orphans = keys.join(parent, F.col("__child_key") == F.col("__parent_key"), "left_anti")
+        orphans = keys.join(parent, F.col("__key") == F.col("__parent_key"), "left_anti")
         total = orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).alias("n"))
         return total.select(*_report_row(c.layer, c.table, c.name, F.col("n")))
     if c.kind == "custom":
