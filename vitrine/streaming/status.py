@@ -39,8 +39,16 @@ RESULT_SCHEMA = T.StructType([
 
 def read_history_stream(spark: SparkSession, folder: str, file_pattern: str = "*",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The status-change log under ``folder`` as a stream of new files."""
-    reader = spark.readStream.schema(HISTORY_SCHEMA).option("pathGlobFilter", file_pattern)
+    """The status-change log under ``folder`` as a stream of new files.
+
+    Files are found at any depth (batches often land as folders of part
+    files) and only those whose name matches ``file_pattern`` are read.
+    """
+    reader = (
+        spark.readStream.schema(HISTORY_SCHEMA)
+        .option("pathGlobFilter", file_pattern)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
