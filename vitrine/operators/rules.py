@@ -1,9 +1,11 @@
 """Business rules on the Silver views.
 
-Row rules return the keys of the violating rows (repeats kept); a null
-operand never violates them.  Grain rules group nulls together.  Every row
-rule is also exposed as a predicate so the check suite can count many rules
-in one scan of their table.
+Row rules return the keys of the violating rows (repeats kept).  A null
+operand never violates them: a comparison with null is null, which a filter
+drops and which does not make an OR true.  Predicates stay plain
+comparisons so they reach the Parquet scan as pushed filters.  Grain rules
+group nulls together.  Every row rule is also exposed as a predicate so the
+check suite can count many rules in one scan of their table.
 """
 
 from __future__ import annotations
@@ -15,8 +17,7 @@ from vitrine.operators.checks import check_grain
 
 
 def _violations(df: DataFrame, predicate: Column, keys: tuple[str, ...]) -> DataFrame:
-    # A null predicate (a null operand) is not a violation.
-    return df.where(F.coalesce(predicate, F.lit(False))).select(*keys)
+    return df.where(predicate).select(*keys)
 
 
 # Row predicates, one per rule; true means the row violates.
@@ -29,30 +30,26 @@ def movement_is_zero() -> Column:
 
 
 def inventory_negative() -> Column:
-    return F.coalesce(F.col("quantity_on_hand") < 0, F.lit(False)) | F.coalesce(
-        F.col("quantity_reserved") < 0, F.lit(False)
-    )
+    return (F.col("quantity_on_hand") < 0) | (F.col("quantity_reserved") < 0)
 
 
 def order_item_out_of_limits() -> Column:
-    parts = [
-        F.col("qty") <= 0,
-        F.col("unit_price") < 0,
-        F.col("line_total") < 0,
-        F.col("discount") < 0,
-        F.col("discount") > 1,
-    ]
-    out = F.lit(False)
-    for p in parts:
-        out = out | F.coalesce(p, F.lit(False))
-    return out
+    return (
+        (F.col("qty") <= 0)
+        | (F.col("unit_price") < 0)
+        | (F.col("line_total") < 0)
+        | (F.col("discount") < 0)
+        | (F.col("discount") > 1)
+    )
 
 
 def order_value_negative() -> Column:
-    out = F.lit(False)
-    for c in ("subtotal", "discount_total", "shipping_total", "grand_total"):
-        out = out | F.coalesce(F.col(c) < 0, F.lit(False))
-    return out
+    return (
+        (F.col("subtotal") < 0)
+        | (F.col("discount_total") < 0)
+        | (F.col("shipping_total") < 0)
+        | (F.col("grand_total") < 0)
+    )
 
 
 def payment_negative() -> Column:

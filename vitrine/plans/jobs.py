@@ -22,6 +22,7 @@ from vitrine.operators import rules as R
 from vitrine.operators.categories import category_ancestry, category_revenue_rollup
 from vitrine.operators.privacy import audit_pii_columns, relation_columns
 from vitrine.plans import layers, suite
+from vitrine.plans.concurrency import run_concurrently
 from vitrine.plans.models import gold_frames, order_facts, silver_subset, silver_views
 from vitrine.sources import landing
 from vitrine.sources.bronze import bronze_load
@@ -343,11 +344,12 @@ def landing_snapshot_write(spark: SparkSession, folder: str,
                            day: str = DEFAULT_SNAPSHOT_DAY) -> DataFrame:
     """Write day ``day`` of every source table to a fresh landing root; rows stored per table."""
     root = new_run_folder(spark, "landing")
-    rows = []
-    for table in present_tables(spark, folder):
+
+    def write(table: str) -> tuple[str, str, int]:
         landing.write_snapshot(read_table(spark, folder, table), root, table, day)
-        stored = landing.read_snapshot(spark, root, table, day, day).count()
-        rows.append((table, day, stored))
+        return table, day, landing.read_snapshot(spark, root, table, day, day).count()
+
+    rows = run_concurrently([lambda t=t: write(t) for t in present_tables(spark, folder)])
     schema = T.StructType([
         T.StructField("table_name", T.StringType(), False),
         T.StructField("dt", T.StringType(), False),

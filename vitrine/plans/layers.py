@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from vitrine.functions.frames import union_all
 from vitrine.operators import gold as G
 from vitrine.plans import suite
+from vitrine.plans.concurrency import run_concurrently
 from vitrine.plans.models import silver_views
 from vitrine.schemas import GOLD_CONTRACTS
 from vitrine.sources.bronze import bronze_load
@@ -70,8 +71,9 @@ def _gold_run_folder(gold_root: str, run_id: str) -> str:
 def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], run_folder: str) -> dict[str, DataFrame]:
     """Write the five Gold tables, each behind its contract, and read them back.
 
-    ``fct_order_items`` is built from the stored ``fct_orders``, which cuts
-    the lineage and keeps the payments aggregate from being recomputed.
+    The dimensions and ``fct_orders`` are independent and written together;
+    ``fct_order_items`` is then built from the stored ``fct_orders``, which
+    cuts the lineage and keeps the payments aggregate from being recomputed.
     """
     dims = {
         "dim_customer": G.dim_customer(silver["stg_users"]),
@@ -81,8 +83,10 @@ def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], run_folder:
         ),
         "fct_orders": G.fct_orders(silver["stg_orders"], silver["stg_payments"]),
     }
-    for name, df in dims.items():
-        publish_table(df, table_path(run_folder, name), GOLD_CONTRACTS[name])
+    run_concurrently([
+        lambda n=name, d=df: publish_table(d, table_path(run_folder, n), GOLD_CONTRACTS[n])
+        for name, df in dims.items()
+    ])
     stored_orders = read_table(spark, run_folder, "fct_orders")
     items = G.fct_order_items(silver["stg_order_items"], stored_orders)
     publish_table(items, table_path(run_folder, "fct_order_items"), GOLD_CONTRACTS["fct_order_items"])
@@ -216,13 +220,14 @@ def compare_fingerprints(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def rerun_consistency(spark: SparkSession, silver: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Build the Gold facts twice from the same Silver and report any difference."""
-    prints = []
-    for i in (1, 2):
+    def build(i: int) -> DataFrame:
         folder = f"{root.rstrip('/')}/run{i}"
         orders = G.fct_orders(silver["stg_orders"], silver["stg_payments"])
         publish_table(orders, table_path(folder, "fct_orders"), GOLD_CONTRACTS["fct_orders"])
         stored_orders = read_table(spark, folder, "fct_orders")
         items = G.fct_order_items(silver["stg_order_items"], stored_orders)
         publish_table(items, table_path(folder, "fct_order_items"), GOLD_CONTRACTS["fct_order_items"])
-        prints.append(gold_fingerprint(stored_orders, read_table(spark, folder, "fct_order_items")))
-    return compare_fingerprints(*prints)
+        return gold_fingerprint(stored_orders, read_table(spark, folder, "fct_order_items"))
+
+    first, second = run_concurrently([lambda: build(1), lambda: build(2)])
+    return compare_fingerprints(first, second)

@@ -274,7 +274,7 @@ def _count_row_checks(layer: str, table: str, group: Sequence[Check], df: DataFr
         if c.kind == "not_null":
             hit = F.col(c.column).isNull()
         else:
-            hit = F.coalesce(c.predicate(), F.lit(False))
+            hit = c.predicate()
         terms.append(F.count_if(hit).alias(f"c{i}"))
     counted = df.agg(*terms)
     pairs = F.array(*[

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.plans.concurrency import run_concurrently
 from vitrine.schemas import SENSITIVE_COLUMNS
 from vitrine.sources.tables import read_table, table_path
 
@@ -52,14 +53,16 @@ def bronze_load(spark: SparkSession, source_folder: str, bronze_folder: str,
                 tables: Iterable[str]) -> DataFrame:
     """Copy each source table in full into ``bronze_folder``.
 
-    Returns the load summary: one row per table with the rows and columns
-    written, counted from the written Bronze table so the summary reports
-    what is stored, not what was meant to be.
+    Tables are independent, so their loads are submitted together.  Returns
+    the load summary: one row per table with the rows and columns written,
+    counted from the written Bronze table so the summary reports what is
+    stored, not what was meant to be.
     """
-    summary = []
-    for table in tables:
+    def load(table: str) -> tuple[str, int, int]:
         target = table_path(bronze_folder, table)
         load_replace(extract_source(spark, source_folder, table), target)
         stored = spark.read.parquet(target)
-        summary.append((table.lower(), stored.count(), len(stored.columns)))
+        return table.lower(), stored.count(), len(stored.columns)
+
+    summary = run_concurrently([lambda t=t: load(t) for t in tables])
     return spark.createDataFrame(summary, LOAD_SUMMARY_SCHEMA)
