@@ -17,28 +17,22 @@ from pyspark.sql import types as T
 
 from vitrine.functions.money import summed
 from vitrine.functions.time import date_of_key, period_start
+from vitrine.sources.tables import work_root
 
 OK, ORPHAN, CYCLE = "ok", "orphan", "cycle"
 
-# Rounds between lineage cuts of the growing result.
-_CUT_EVERY = 8
-
-
-def _cut(df: DataFrame, rounds: int) -> DataFrame:
-    if rounds % _CUT_EVERY == 0 and df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    return df
-
-
 def _expand(nodes: DataFrame, seeds: DataFrame) -> DataFrame:
-    """All nodes reachable downward from ``seeds``.
+    """All nodes reachable downward from ``seeds``, materialised.
 
     ``nodes`` has (category_id, parent_category_id, slug); ``seeds`` has
     (category_id, root_category_id, depth, path).  A child inherits its
     parent's root, one more level of depth and the path extended by its own
     slug.  A node already resolved is never expanded again, so even repeated
-    ids cannot make the walk loop.
+    ids cannot make the walk loop.  Each round's frontier is cached while the
+    walk runs; the result is checkpointed to the shared checkpoint folder,
+    which cuts the lineage of the rounds, and the cached rounds are released.
     """
+    work_root(nodes.sparkSession)
     children = nodes.select(
         F.col("category_id").alias("child_id"),
         F.col("parent_category_id").alias("parent_id"),
@@ -46,22 +40,28 @@ def _expand(nodes: DataFrame, seeds: DataFrame) -> DataFrame:
     ).where(F.col("parent_id").isNotNull())
     resolved = seeds
     frontier = seeds
-    rounds = 0
-    while True:
-        rounds += 1
-        step = frontier.join(children, F.col("category_id") == F.col("parent_id"), "inner").select(
-            F.col("child_id").alias("category_id"),
-            "root_category_id",
-            (F.col("depth") + 1).alias("depth"),
-            F.concat_ws("/", F.col("path"), F.col("child_slug")).alias("path"),
-        )
-        step = step.join(resolved.select("category_id"), "category_id", "left_anti")
-        step = step.dropDuplicates(["category_id"]).cache()
-        if step.isEmpty():
-            step.unpersist()
-            return resolved
-        resolved = _cut(resolved.unionByName(step), rounds)
-        frontier = step
+    cached = []
+    try:
+        while True:
+            step = frontier.join(
+                children, F.col("category_id") == F.col("parent_id"), "inner"
+            ).select(
+                F.col("child_id").alias("category_id"),
+                "root_category_id",
+                (F.col("depth") + 1).alias("depth"),
+                F.concat_ws("/", F.col("path"), F.col("child_slug")).alias("path"),
+            )
+            step = step.join(resolved.select("category_id"), "category_id", "left_anti")
+            step = step.dropDuplicates(["category_id"]).cache()
+            cached.append(step)
+            if step.isEmpty():
+                break
+            resolved = resolved.unionByName(step)
+            frontier = step
+        return resolved.checkpoint()
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def category_ancestry(categories: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def category_ancestry(categories: DataFrame) -> DataFrame:
     reaches a parent id with no category, ``cycle`` when it revisits a
     category; root, depth and path are null unless the status is ``ok``.
     """
-    nodes = categories.select("category_id", "parent_category_id", "slug").cache()
+    nodes = categories.select("category_id", "parent_category_id", "slug")
     roots = nodes.where(F.col("parent_category_id").isNull()).select(
         "category_id",
         F.col("category_id").alias("root_category_id"),
