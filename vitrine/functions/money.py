@@ -27,8 +27,13 @@ def zero() -> Column:
 
 
 def summed(c: Column) -> Column:
-    """Sum of a money column at the Gold precision ``decimal(38,2)``."""
-    return F.sum(c).cast(SUMMED)
+    """Sum of a money column at the Gold precision ``decimal(38,2)``.
+
+    Values are widened before they are added: Spark would sum
+    ``decimal(12,2)`` into ``decimal(22,2)``, which overflows long before the
+    38 digits the Gold contracts allow.
+    """
+    return F.sum(c.cast(SUMMED))
 
 
 def exact(c: Column) -> Column:
