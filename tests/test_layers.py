@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import write_tables
 from vitrine.plans import layers, suite
@@ -123,7 +124,7 @@ def test_silver_counts_equal_check_queries(spark, data_dir):
         elif c.kind == "grain":
             expected = Q.check_grain(df, c.columns).count()
         else:
-            expected = df.where(c.predicate()).count()
+            expected = df.where(F.expr(c.predicate)).count()
         assert report[(c.table, c.name)] == expected, c.name
 
 

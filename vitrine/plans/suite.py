@@ -9,24 +9,27 @@ allows:
 * grouped checks (unique, accepted values, grains, composite keys) count the
   groups their query returns, with map-side partial counts;
 * relationship checks reduce the child's keys to (key, rows) before the anti
-  join, so a key held by a third of the rows is one row per task;
+  join, so a key held by a third of the rows is one row per task; unique
+  checks and relationship parents share that same keyed aggregate, so Spark
+  reuses its shuffle;
 * custom checks (reconciliations, the PII audit) count their query's rows.
 
 The violation count of every check equals the row count of the check's
-query.  All counts are unioned into one report, computed by one Spark job.
+query.  The whole report is generated as one SQL statement over temporary
+views of the relations and analysed once, so building it costs one call
+into Spark however many checks there are, and it runs as one Spark job.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.functions.frames import union_all
-from vitrine.operators import checks as Q
 from vitrine.operators import rules as R
 from vitrine.schemas import GOLD_CONTRACTS
 
@@ -57,7 +60,7 @@ class Check:
     values: tuple[str, ...] = ()
     parent: str | None = None
     parent_field: str | None = None
-    predicate: Callable[[], Column] | None = field(default=None, compare=False)
+    predicate: str | None = None
     query: Callable[[Mapping[str, DataFrame]], DataFrame] | None = field(default=None, compare=False)
 
 
@@ -88,8 +91,9 @@ def required_relationship(layer: str, table: str, column: str, parent: str,
     return [not_null(layer, table, column), relationship(layer, table, column, parent, field_)]
 
 
-def rule(layer: str, table: str, name: str, predicate: Callable[[], Column]) -> Check:
-    return Check(layer, table, name, "rule", predicate=predicate)
+def rule(layer: str, table: str, name: str) -> Check:
+    """A row rule of :mod:`vitrine.operators.rules`, by its query name."""
+    return Check(layer, table, name, "rule", predicate=R.RULE_PREDICATES[name])
 
 
 def grain(layer: str, table: str, name: str, columns: Sequence[str]) -> Check:
@@ -136,13 +140,13 @@ def silver_checks(views: Sequence[str]) -> list[Check]:
         "stg_product_variants": key(s, "stg_product_variants", "variant_id")
         + key(s, "stg_product_variants", "sku")
         + [relationship(s, "stg_product_variants", "product_id", "stg_products"),
-           rule(s, "stg_product_variants", "check_price_nonnegative", R.price_negative)],
+           rule(s, "stg_product_variants", "check_price_nonnegative")],
         "stg_product_images": key(s, "stg_product_images", "image_id")
         + [relationship(s, "stg_product_images", "product_id", "stg_products"),
            grain(s, "stg_product_images", "check_image_sort_unique", ("product_id", "sort_order"))],
         "stg_inventory": key(s, "stg_inventory", "variant_id")
         + [relationship(s, "stg_inventory", "variant_id", "stg_product_variants"),
-           rule(s, "stg_inventory", "check_inventory_nonnegative", R.inventory_negative)],
+           rule(s, "stg_inventory", "check_inventory_nonnegative")],
         "stg_carriers": key(s, "stg_carriers", "carrier_id") + key(s, "stg_carriers", "name"),
         "stg_carts": key(s, "stg_carts", "cart_id") + key(s, "stg_carts", "session_token")
         + [relationship(s, "stg_carts", "user_id", "stg_users"),
@@ -150,15 +154,15 @@ def silver_checks(views: Sequence[str]) -> list[Check]:
         "stg_cart_items": required_relationship(s, "stg_cart_items", "cart_id", "stg_carts")
         + required_relationship(s, "stg_cart_items", "variant_id", "stg_product_variants")
         + [grain(s, "stg_cart_items", "check_cart_items_grain", ("cart_id", "variant_id")),
-           rule(s, "stg_cart_items", "check_cart_qty_positive", R.cart_qty_not_positive)],
+           rule(s, "stg_cart_items", "check_cart_qty_positive")],
         "stg_orders": key(s, "stg_orders", "order_id") + key(s, "stg_orders", "order_number")
         + required_relationship(s, "stg_orders", "user_id", "stg_users")
         + [accepted(s, "stg_orders", "status", ORDER_STATUSES),
-           rule(s, "stg_orders", "check_order_values_nonnegative", R.order_value_negative)],
+           rule(s, "stg_orders", "check_order_values_nonnegative")],
         "stg_order_items": required_relationship(s, "stg_order_items", "order_id", "stg_orders")
         + required_relationship(s, "stg_order_items", "variant_id", "stg_product_variants")
         + [grain(s, "stg_order_items", "check_order_items_grain", ("order_id", "variant_id")),
-           rule(s, "stg_order_items", "check_order_item_limits", R.order_item_out_of_limits)],
+           rule(s, "stg_order_items", "check_order_item_limits")],
         "stg_order_status_history": key(s, "stg_order_status_history", "history_id")
         + required_relationship(s, "stg_order_status_history", "order_id", "stg_orders")
         + [accepted(s, "stg_order_status_history", "status", ORDER_STATUSES)],
@@ -167,16 +171,16 @@ def silver_checks(views: Sequence[str]) -> list[Check]:
         + [not_null(s, "stg_payments", "currency"),
            accepted(s, "stg_payments", "provider", PAYMENT_PROVIDERS),
            accepted(s, "stg_payments", "status", PAYMENT_STATUSES),
-           rule(s, "stg_payments", "check_payment_nonnegative", R.payment_negative)],
+           rule(s, "stg_payments", "check_payment_nonnegative")],
         "stg_shipments": key(s, "stg_shipments", "shipment_id")
         + required_relationship(s, "stg_shipments", "order_id", "stg_orders")
         + required_relationship(s, "stg_shipments", "carrier_id", "stg_carriers")
-        + [rule(s, "stg_shipments", "check_shipment_chronology", R.delivered_before_shipped)],
+        + [rule(s, "stg_shipments", "check_shipment_chronology")],
         "stg_inventory_movements": key(s, "stg_inventory_movements", "movement_id")
         + required_relationship(s, "stg_inventory_movements", "variant_id", "stg_product_variants")
         + [relationship(s, "stg_inventory_movements", "order_id", "stg_orders"),
            accepted(s, "stg_inventory_movements", "reason", MOVEMENT_REASONS),
-           rule(s, "stg_inventory_movements", "check_movement_nonzero", R.movement_is_zero)],
+           rule(s, "stg_inventory_movements", "check_movement_nonzero")],
     }
     present = set(views)
     out = []
@@ -238,94 +242,107 @@ def gold_checks() -> list[Check]:
     return out
 
 
-def count_violations(spark: SparkSession, checks: Sequence[Check],
-                     relations: Mapping[str, DataFrame]) -> DataFrame:
-    """One report row per check: (layer, table_name, check_name, violations)."""
-    parts: list[DataFrame] = []
-    row_checks: dict[tuple[str, str], list[Check]] = {}
-    for c in checks:
-        if c.kind in ("not_null", "rule"):
-            row_checks.setdefault((c.layer, c.table), []).append(c)
-        else:
-            parts.append(_count_one(c, relations))
-    for (layer, table), group in row_checks.items():
-        parts.append(_count_row_checks(layer, table, group, relations[table]))
-    if not parts:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return union_all(parts)
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _report_row(layer: str, table: str, name: str, violations: Column) -> list[Column]:
-    return [
-        F.lit(layer).alias("layer"),
-        F.lit(table).alias("table_name"),
-        F.lit(name).alias("check_name"),
-        violations.cast(T.LongType()).alias("violations"),
-    ]
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _count_rows(df: DataFrame, layer: str, table: str, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n")).select(*_report_row(layer, table, name, F.col("n")))
+def _head(c: Check) -> str:
+    return f"{_literal(c.layer)} AS layer, {_literal(c.table)} AS table_name, " \
+           f"{_literal(c.name)} AS check_name"
 
 
-def _count_row_checks(layer: str, table: str, group: Sequence[Check], df: DataFrame) -> DataFrame:
+def _keys_sql(view: str, column: str) -> str:
+    """(key, rows) of the non-null values of a column, written identically
+    wherever it recurs so that Spark reuses its shuffle."""
+    col = _quote(column)
+    return (f"SELECT {col} AS __key, count(1) AS __rows FROM {view} "
+            f"WHERE {col} IS NOT NULL GROUP BY {col}")
+
+
+def _rows_sql(layer: str, table: str, group: Sequence[Check], view: str) -> str:
     terms = []
+    pairs = []
     for i, c in enumerate(group):
-        if c.kind == "not_null":
-            hit = F.col(c.column).isNull()
-        else:
-            hit = c.predicate()
-        terms.append(F.count_if(hit).alias(f"c{i}"))
-    counted = df.agg(*terms)
-    pairs = F.array(*[
-        F.struct(F.lit(c.name).alias("check_name"), F.col(f"c{i}").alias("violations"))
-        for i, c in enumerate(group)
-    ])
-    exploded = counted.select(F.explode(pairs).alias("r"))
-    return exploded.select(
-        F.lit(layer).alias("layer"),
-        F.lit(table).alias("table_name"),
-        F.col("r.check_name").alias("check_name"),
-        F.col("r.violations").cast(T.LongType()).alias("violations"),
+        hit = f"{_quote(c.column)} IS NULL" if c.kind == "not_null" else f"({c.predicate})"
+        terms.append(f"count_if({hit}) AS c{i}")
+        pairs.append(f"{_literal(c.name)}, c{i}")
+    return (
+        f"SELECT {_literal(layer)} AS layer, {_literal(table)} AS table_name, "
+        f"s.check_name, CAST(s.violations AS BIGINT) AS violations "
+        f"FROM (SELECT {', '.join(terms)} FROM {view}) t "
+        f"LATERAL VIEW stack({len(group)}, {', '.join(pairs)}) s AS check_name, violations"
     )
 
 
-def _key_counts(df: DataFrame, column: str) -> DataFrame:
-    """(key, rows) of the non-null values of ``column``, combined map-side.
+def _one_sql(c: Check, views: Mapping[str, str]) -> str:
+    view = views.get(c.table)
+    if c.kind == "unique":
+        body = f"SELECT count(1) AS n FROM ({_keys_sql(view, c.column)}) WHERE __rows > 1"
+    elif c.kind == "accepted":
+        col = _quote(c.column)
+        allowed = ", ".join(_literal(v) for v in c.values)
+        body = (f"SELECT count(1) AS n FROM (SELECT {col} FROM {view} "
+                f"WHERE {col} IS NOT NULL AND {col} NOT IN ({allowed}) GROUP BY {col})")
+    elif c.kind in ("composite", "grain"):
+        cols = ", ".join(_quote(x) for x in c.columns)
+        where = " AND ".join(f"{_quote(x)} IS NOT NULL" for x in c.columns)
+        where = f"WHERE {where} " if c.kind == "composite" else ""
+        body = (f"SELECT count(1) AS n FROM (SELECT 1 FROM {view} {where}"
+                f"GROUP BY {cols} HAVING count(1) > 1)")
+    elif c.kind == "relationship":
+        body = (f"SELECT coalesce(sum(k.__rows), 0) AS n FROM ({_keys_sql(view, c.column)}) k "
+                f"LEFT ANTI JOIN ({_keys_sql(views[c.parent], c.parent_field)}) p "
+                f"ON k.__key = p.__key")
+    elif c.kind == "custom":
+        body = f"SELECT count(1) AS n FROM {view}"
+    else:
+        raise ValueError(f"unknown check kind {c.kind}")
+    return f"SELECT {_head(c)}, CAST(n AS BIGINT) AS violations FROM ({body})"
 
-    Unique checks and both sides of relationship checks use this same
-    aggregate, so Spark computes it once per relation and column and reuses
-    its shuffle wherever it recurs in the report.
-    """
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("__key"))
-        .agg(F.count(F.lit(1)).alias("__rows"))
-    )
 
+def count_violations(spark: SparkSession, checks: Sequence[Check],
+                     relations: Mapping[str, DataFrame]) -> DataFrame:
+    """One report row per check: (layer, table_name, check_name, violations).
 
-def _count_one(c: Check, relations: Mapping[str, DataFrame]) -> DataFrame:
-    df = relations.get(c.table)
-    if c.kind == "unique":
-        repeated = _key_counts(df, c.column).where(F.col("__rows") > 1)
-        return _count_rows(repeated, c.layer, c.table, c.name)
-    if c.kind == "accepted":
-        return _count_rows(Q.check_accepted_values(df, c.column, c.values), c.layer, c.table, c.name)
-    if c.kind == "composite":
-        return _count_rows(Q.check_composite_unique(df, c.columns), c.layer, c.table, c.name)
-    if c.kind == "grain":
-        return _count_rows(Q.check_grain(df, c.columns), c.layer, c.table, c.name)
-    if c.kind == "relationship":
-        keys = _key_counts(df, c.column)
-        parent = _key_counts(relations[c.parent], c.parent_field).select(
-            F.col("__key").alias("__parent_key")
-        )
-        orphans = keys.join(parent, F.col("__key") == F.col("__parent_key"), "left_anti")
-        total = orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).alias("n"))
-        return total.select(*_report_row(c.layer, c.table, c.name, F.col("n")))
-    if c.kind == "custom":
-        return _count_rows(c.query(relations), c.layer, c.table, c.name)
-    raise ValueError(f"unknown check kind {c.kind}")
+    The relations (and each custom check's query) are registered as
+    temporary views under names private to this call, the report is
+    analysed as one statement, and the views are dropped again; the
+    returned DataFrame keeps the analysed plan and does not need them.
+    """
+    if not checks:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    prefix = f"__vitrine_{uuid.uuid4().hex[:12]}_"
+    views: dict[str, str] = {}
+    created: list[str] = []
+
+    def register(name: str, df: DataFrame) -> str:
+        view = f"{prefix}{len(created)}"
+        df.createOrReplaceTempView(view)
+        created.append(view)
+        return view
+
+    try:
+        for name in sorted({n for c in checks for n in (c.table, c.parent) if n and c.kind != "custom"}):
+            views[name] = register(name, relations[name])
+        statements = []
+        row_groups: dict[tuple[str, str], list[Check]] = {}
+        for c in checks:
+            if c.kind in ("not_null", "rule"):
+                row_groups.setdefault((c.layer, c.table), []).append(c)
+            elif c.kind == "custom":
+                statements.append(_one_sql(c, {c.table: register(c.name, c.query(relations))}))
+            else:
+                statements.append(_one_sql(c, views))
+        for (layer, table), group in row_groups.items():
+            statements.append(_rows_sql(layer, table, group, views[table]))
+        return spark.sql("\nUNION ALL\n".join(statements))
+    finally:
+        for view in created:
+            spark.catalog.dropTempView(view)
 
 
 def collect_report(spark: SparkSession, report: DataFrame) -> DataFrame:
