@@ -23,7 +23,7 @@ from vitrine.operators.categories import category_ancestry, category_revenue_rol
 from vitrine.operators.privacy import audit_pii_columns, relation_columns
 from vitrine.plans import layers, suite
 from vitrine.plans.concurrency import run_concurrently
-from vitrine.plans.models import gold_frames, order_facts, silver_subset, silver_views
+from vitrine.plans.models import order_facts, silver_subset, silver_views
 from vitrine.sources import landing
 from vitrine.sources.bronze import bronze_load
 from vitrine.sources.tables import new_run_folder, present_tables, read_table
