@@ -2,9 +2,9 @@
 
 The walk is a breadth-first expansion written as repeated joins: the
 frontier (categories resolved at depth d) is joined with the categories
-whose parent is in it, giving depth d + 1.  Walks start at roots (null
-parent) and, separately, at categories whose parent does not exist; what
-neither reaches lies on or under a cycle.  The number of rounds is the
+whose parent is in it, giving depth d + 1.  The walk starts at roots (null
+parent) and at categories whose parent does not exist; what it does not
+reach lies on or under a cycle.  The number of rounds is the
 tree's depth, and each round is one distributed join, so the tree never
 has to fit on one machine.
 """
@@ -25,12 +25,13 @@ def _expand(nodes: DataFrame, seeds: DataFrame) -> DataFrame:
     """All nodes reachable downward from ``seeds``, materialised.
 
     ``nodes`` has (category_id, parent_category_id, slug); ``seeds`` has
-    (category_id, root_category_id, depth, path).  A child inherits its
-    parent's root, one more level of depth and the path extended by its own
-    slug.  A node already resolved is never expanded again, so even repeated
-    ids cannot make the walk loop.  Each round's frontier is cached while the
-    walk runs; the result is checkpointed to the shared checkpoint folder,
-    which cuts the lineage of the rounds, and the cached rounds are released.
+    (category_id, root_category_id, depth, path, status).  A child inherits
+    its parent's root and status, one more level of depth and the path
+    extended by its own slug (null stays null).  A node already resolved is
+    never expanded again, so even repeated ids cannot make the walk loop.
+    Each round's frontier is cached while the walk runs; the result is
+    checkpointed to the shared checkpoint folder, which cuts the lineage of
+    the rounds, and the cached rounds are released.
     """
     work_root(nodes.sparkSession)
     children = nodes.select(
@@ -49,7 +50,8 @@ def _expand(nodes: DataFrame, seeds: DataFrame) -> DataFrame:
                 F.col("child_id").alias("category_id"),
                 "root_category_id",
                 (F.col("depth") + 1).alias("depth"),
-                F.concat_ws("/", F.col("path"), F.col("child_slug")).alias("path"),
+                F.concat(F.col("path"), F.lit("/"), F.col("child_slug")).alias("path"),
+                "status",
             )
             step = step.join(resolved.select("category_id"), "category_id", "left_anti")
             step = step.dropDuplicates(["category_id"]).cache()
@@ -70,6 +72,8 @@ def category_ancestry(categories: DataFrame) -> DataFrame:
     ``status`` is ``ok`` when the walk up reaches a root, ``orphan`` when it
     reaches a parent id with no category, ``cycle`` when it revisits a
     category; root, depth and path are null unless the status is ``ok``.
+    One walk runs down from the roots and from the categories whose parent
+    is missing at once; whatever it does not reach lies on or under a cycle.
     """
     nodes = categories.select("category_id", "parent_category_id", "slug")
     roots = nodes.where(F.col("parent_category_id").isNull()).select(
@@ -77,9 +81,8 @@ def category_ancestry(categories: DataFrame) -> DataFrame:
         F.col("category_id").alias("root_category_id"),
         F.lit(0).alias("depth"),
         F.col("slug").alias("path"),
+        F.lit(OK).alias("status"),
     )
-    ok = _expand(nodes, roots)
-
     ids = nodes.select(F.col("category_id").alias("known_id")).distinct()
     dangling = (
         nodes.where(F.col("parent_category_id").isNotNull())
@@ -87,28 +90,19 @@ def category_ancestry(categories: DataFrame) -> DataFrame:
         .select(
             "category_id",
             F.lit(None).cast(T.LongType()).alias("root_category_id"),
-            F.lit(0).alias("depth"),
-            F.lit("").alias("path"),
+            F.lit(None).cast(T.IntegerType()).alias("depth"),
+            F.lit(None).cast(T.StringType()).alias("path"),
+            F.lit(ORPHAN).alias("status"),
         )
     )
-    orphans = _expand(nodes, dangling).select("category_id")
-
-    out = (
-        nodes.select("category_id")
-        .join(ok.withColumn("__ok", F.lit(True)), "category_id", "left")
-        .join(orphans.withColumn("__orphan", F.lit(True)), "category_id", "left")
-    )
-    status = (
-        F.when(F.col("__ok"), F.lit(OK))
-        .when(F.col("__orphan"), F.lit(ORPHAN))
-        .otherwise(F.lit(CYCLE))
-    )
+    walked = _expand(nodes, roots.unionByName(dangling))
+    out = nodes.select("category_id").join(walked, "category_id", "left")
     return out.select(
         F.col("category_id").cast(T.LongType()).alias("category_id"),
         F.col("root_category_id").cast(T.LongType()).alias("root_category_id"),
         F.col("depth").cast(T.IntegerType()).alias("depth"),
         F.col("path").cast(T.StringType()).alias("path"),
-        status.alias("status"),
+        F.coalesce(F.col("status"), F.lit(CYCLE)).alias("status"),
     )
 
 
