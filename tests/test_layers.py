@@ -131,3 +131,16 @@ def test_silver_counts_equal_check_queries(spark, data_dir):
 def test_rerun_consistency_is_empty(spark, data_dir, root):
     views = silver_views(spark, os.path.join(data_dir, "sf0.001"))
     assert layers.rerun_consistency(spark, views, root).isEmpty()
+
+
+def test_empty_sources_give_empty_layers(spark, root):
+    src = write_tables(spark, f"{root}/src", {t: [] for t in CORE_SOURCE_TABLES})
+    report = layers.refresh(spark, src, f"{root}/out")
+    assert {r.layer for r in report.collect()} == {"bronze", "silver", "gold"}
+    assert report.where("violations > 0").isEmpty()
+    gold = layers.read_gold(spark, f"{root}/out/gold")
+    assert all(df.isEmpty() for df in gold.values())
+    again = layers.refresh(spark, None, f"{root}/out", ("gold",))
+    assert {r.layer for r in again.collect()} == {"gold"}
+    with pytest.raises(ValueError):
+        layers.refresh(spark, None, f"{root}/out", ("bronze", "gold"))

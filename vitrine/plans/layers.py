@@ -168,6 +168,28 @@ def resume_refresh(spark: SparkSession, root: str, layer: str) -> DataFrame:
     raise ValueError(f"layer must be 'silver' or 'gold', got {layer!r}")
 
 
+LAYERS = ("bronze", "silver", "gold")
+
+
+def refresh(spark: SparkSession, source_folder: str | None, root: str,
+            layers: Sequence[str] = LAYERS) -> DataFrame:
+    """Build the given layers in order, gating each on its checks.
+
+    ``("bronze", "silver", "gold")`` is the full daily refresh; a suffix
+    such as ``("silver", "gold")`` or ``("gold",)`` rebuilds from the stored
+    earlier layer without reading the sources (``source_folder`` may then be
+    None).  Empty sources are valid and give empty layers.
+    """
+    wanted = tuple(layers)
+    if wanted not in (LAYERS, LAYERS[1:], LAYERS[2:]):
+        raise ValueError(f"layers must be a suffix of {LAYERS}, got {wanted}")
+    if wanted[0] == "bronze":
+        if source_folder is None:
+            raise ValueError("a Bronze load needs the source folder")
+        return daily_refresh(spark, source_folder, root)
+    return resume_refresh(spark, root, wanted[0])
+
+
 CONSISTENCY_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("currency", T.StringType(), True),
