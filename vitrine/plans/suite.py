@@ -17,7 +17,7 @@ allows:
 The violation count of every check equals the row count of the check's
 query.  The whole report is generated as one SQL statement over temporary
 views of the relations and analysed once, so building it costs one call
-into Spark however many checks there are, and it runs as one Spark job.
+into Spark however many checks there are, and it runs as one action.
 """
 
 from __future__ import annotations
