@@ -1,4 +1,4 @@
-"""Gold models on the reference golden cases, plus empty input."""
+"""Gold models on golden cases, plus empty input."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ D = Decimal
 
 
 def test_dim_customer(spark):
+    # The account data below is made up for the test.
     users = table(spark, "users", [
         {"user_id": 1, "is_active": True, "created_at": "2026-01-10T14:00:00Z"},
         {"user_id": 2, "is_active": False, "created_at": "2026-02-11T15:00:00Z"},
