@@ -107,3 +107,21 @@ def test_contract_refuses_without_writing(spark, folder):
     assert stored_rows(spark, target) == 1
     assert try_publish_table(exact, target, contract)
     assert stored_rows(spark, target) == 0
+
+
+def test_silver_from_one_landing_day(spark, folder, data_dir):
+    import os
+
+    from vitrine.operators.silver import stg_orders, stg_products
+
+    src = os.path.join(data_dir, "odd")
+    root = f"{folder}/landing"
+    for t in ("shop_orders", "products"):
+        landing.write_snapshot(read_table(spark, src, t), root, t, "2026-02-01")
+    landing.write_snapshot(read_table(spark, src, "shop_orders").limit(3), root, "shop_orders", "2026-02-02")
+    from_landing = stg_orders(landing.read_day_as_source(spark, root, "shop_orders", "2026-02-01"))
+    direct = stg_orders(read_table(spark, src, "shop_orders"))
+    assert from_landing.schema == direct.schema
+    assert from_landing.exceptAll(direct).isEmpty() and direct.exceptAll(from_landing).isEmpty()
+    products = stg_products(landing.read_day_as_source(spark, root, "products", "2026-02-01"))
+    assert products.where("search IS NOT NULL").isEmpty()

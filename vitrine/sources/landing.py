@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.schemas import landing_schema
+from vitrine.schemas import SOURCE_SCHEMAS, landing_schema
 
 PARTITION = "dt"
 
@@ -79,3 +79,23 @@ def read_snapshot(spark: SparkSession, root: str, table: str,
         # No day of this table has been written yet.
         df = spark.createDataFrame([], schema)
     return df.where((F.col(PARTITION) >= start) & (F.col(PARTITION) <= end))
+
+
+def restore_source_types(df: DataFrame, table: str) -> DataFrame:
+    """A landing table with the source's column types again.
+
+    Money and fractions stored as double are cast back to their exact
+    decimals (a two-place amount survives the round trip through a double),
+    so no arithmetic downstream runs on doubles.  The partition column and
+    any column the source does not declare are dropped.
+    """
+    declared = {f.name: f.dataType for f in SOURCE_SCHEMAS[table].fields}
+    return df.select(*[F.col(c).cast(declared[c]).alias(c) for c in df.columns if c in declared])
+
+
+def read_day_as_source(spark: SparkSession, root: str, table: str, day: str) -> DataFrame:
+    """One day's snapshot of a table, typed as the source, ready for its Silver model.
+
+    Each day is a full copy, so a Silver layer is fed exactly one day.
+    """
+    return restore_source_types(read_snapshot(spark, root, table, day, day), table)
