@@ -70,7 +70,6 @@ def run_status_stream(history: DataFrame, output_folder: str, checkpoint_folder:
             F.col("latest.status").alias("status"),
             F.col("latest.changed_at").alias("changed_at"),
             F.col("n_changes").cast(T.LongType()).alias("n_changes"),
-            F.lit(batch_id).cast(T.LongType()).alias("batch_id"),
         )
         out.write.mode("overwrite").parquet(f"{output_folder.rstrip('/')}/batch_id={batch_id}")
 
@@ -85,7 +84,11 @@ def run_status_stream(history: DataFrame, output_folder: str, checkpoint_folder:
 
 
 def current_status(spark: SparkSession, output_folder: str) -> DataFrame:
-    """The current status table: each order's row from the latest batch that updated it."""
+    """The current status table: each order's row from the latest batch that updated it.
+
+    The batch id comes from the ``batch_id=<n>`` folder names, read as a
+    partition column.
+    """
     try:
         updates = spark.read.schema(RESULT_SCHEMA).parquet(output_folder)
     except AnalysisException:
