@@ -390,11 +390,21 @@ def declared_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     generic = {"not_null", "unique", "accepted", "relationship", "composite"}
     tables = present_tables(spark, folder)
     silver = silver_views(spark, folder, tables)
-    gold = layers.write_gold(spark, silver, f"{new_run_folder(spark, 'check_suite')}/gold")
-    relations = {**{t: read_table(spark, folder, t) for t in tables}, **silver, **gold}
-    checks = [
-        c for c in suite.bronze_checks(tables) + suite.silver_checks(list(silver)) + suite.gold_checks()
-        if c.kind in generic
-    ]
-    return suite.collect_report(spark, suite.count_violations(spark, checks, relations))
+    relations = {**{t: read_table(spark, folder, t) for t in tables}, **silver}
+
+    def sources_and_silver() -> DataFrame:
+        checks = suite.bronze_checks(tables) + suite.silver_checks(list(silver))
+        return suite.collect_report(
+            spark, suite.count_violations(spark, [c for c in checks if c.kind in generic], relations)
+        )
+
+    def gold() -> DataFrame:
+        # The Gold checks need the stored Gold; the other checks run meanwhile.
+        stored = layers.write_gold(spark, silver, f"{new_run_folder(spark, 'check_suite')}/gold")
+        checks = [c for c in suite.gold_checks() if c.kind in generic]
+        return suite.collect_report(
+            spark, suite.count_violations(spark, checks, {**relations, **stored})
+        )
+
+    return union_all(run_concurrently([sources_and_silver, gold]))
 
