@@ -71,25 +71,25 @@ def _gold_run_folder(gold_root: str, run_id: str) -> str:
 def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], run_folder: str) -> dict[str, DataFrame]:
     """Write the five Gold tables, each behind its contract, and read them back.
 
-    The dimensions and ``fct_orders`` are independent and written together;
-    ``fct_order_items`` is then built from the stored ``fct_orders``, which
-    cuts the lineage and keeps the payments aggregate from being recomputed.
+    ``fct_order_items`` is built from the stored ``fct_orders``, which cuts
+    the lineage and keeps the payments aggregate from being recomputed; that
+    chain runs alongside the three dimension writes.
     """
-    dims = {
-        "dim_customer": G.dim_customer(silver["stg_users"]),
-        "dim_date": G.dim_date(silver["stg_orders"]),
-        "dim_product": G.dim_product(
-            silver["stg_product_variants"], silver["stg_products"], silver["stg_categories"]
-        ),
-        "fct_orders": G.fct_orders(silver["stg_orders"], silver["stg_payments"]),
-    }
+    def publish(name: str, df: DataFrame) -> None:
+        publish_table(df, table_path(run_folder, name), GOLD_CONTRACTS[name])
+
+    def facts() -> None:
+        publish("fct_orders", G.fct_orders(silver["stg_orders"], silver["stg_payments"]))
+        stored_orders = read_table(spark, run_folder, "fct_orders")
+        publish("fct_order_items", G.fct_order_items(silver["stg_order_items"], stored_orders))
+
     run_concurrently([
-        lambda n=name, d=df: publish_table(d, table_path(run_folder, n), GOLD_CONTRACTS[n])
-        for name, df in dims.items()
+        facts,
+        lambda: publish("dim_customer", G.dim_customer(silver["stg_users"])),
+        lambda: publish("dim_date", G.dim_date(silver["stg_orders"])),
+        lambda: publish("dim_product", G.dim_product(
+            silver["stg_product_variants"], silver["stg_products"], silver["stg_categories"])),
     ])
-    stored_orders = read_table(spark, run_folder, "fct_orders")
-    items = G.fct_order_items(silver["stg_order_items"], stored_orders)
-    publish_table(items, table_path(run_folder, "fct_order_items"), GOLD_CONTRACTS["fct_order_items"])
     return {name: read_table(spark, run_folder, name) for name in GOLD_CONTRACTS}
 
 
