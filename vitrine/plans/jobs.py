@@ -22,11 +22,11 @@ from vitrine.operators import rules as R
 from vitrine.operators.categories import category_ancestry, category_revenue_rollup
 from vitrine.operators.privacy import audit_pii_columns, relation_columns
 from vitrine.plans import layers, suite
-from vitrine.plans.concurrency import run_concurrently
+from vitrine.concurrency import run_concurrently
 from vitrine.plans.models import order_facts, silver_subset, silver_views
 from vitrine.sources import landing
 from vitrine.sources.bronze import bronze_load
-from vitrine.sources.tables import new_run_folder, present_tables, read_table
+from vitrine.sources.tables import new_run_folder, present_tables, read_table, read_tables
 from vitrine.streaming.status import order_status_latest as stream_order_status
 
 DEFAULT_SEARCH = "widget"
@@ -38,7 +38,7 @@ def _stg(spark: SparkSession, folder: str, view: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    return [read_table(spark, folder, t) for t in tables]
+    return list(read_tables(spark, folder, tables).values())
 
 
 # Silver views.
@@ -247,8 +247,7 @@ def audit_pii(spark: SparkSession, folder: str) -> DataFrame:
 # Source audit and ad-hoc queries.
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    tables = present_tables(spark, folder)
-    return A.table_row_counts({t: read_table(spark, folder, t) for t in tables})
+    return A.table_row_counts(read_tables(spark, folder, present_tables(spark, folder)))
 
 
 def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,7 +389,7 @@ def declared_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     generic = {"not_null", "unique", "accepted", "relationship", "composite"}
     tables = present_tables(spark, folder)
     silver = silver_views(spark, folder, tables)
-    relations = {**{t: read_table(spark, folder, t) for t in tables}, **silver}
+    relations = {**read_tables(spark, folder, tables), **silver}
 
     def sources_and_silver() -> DataFrame:
         checks = suite.bronze_checks(tables) + suite.silver_checks(list(silver))

@@ -25,12 +25,12 @@ from pyspark.sql import types as T
 from vitrine.functions.frames import union_all
 from vitrine.operators import gold as G
 from vitrine.plans import suite
-from vitrine.plans.concurrency import run_concurrently
+from vitrine.concurrency import run_concurrently
 from vitrine.plans.models import silver_views
-from vitrine.schemas import GOLD_CONTRACTS
+from vitrine.schemas import GOLD_CONTRACTS, GOLD_TABLES
 from vitrine.sources.bronze import bronze_load
 from vitrine.sources.publish import publish_table
-from vitrine.sources.tables import present_tables, read_table, table_path
+from vitrine.sources.tables import present_tables, read_table, read_tables, table_path
 
 PUBLICATIONS = "_published"
 PUBLICATION_SCHEMA = T.StructType([
@@ -45,7 +45,7 @@ def _union(spark: SparkSession, reports: Sequence[DataFrame]) -> DataFrame:
 
 def bronze_report(spark: SparkSession, bronze_folder: str, tables: Sequence[str]) -> DataFrame:
     """Not-null checks on each Bronze table's first column."""
-    relations = {t: read_table(spark, bronze_folder, t) for t in tables}
+    relations = read_tables(spark, bronze_folder, tables)
     return suite.collect_report(
         spark, suite.count_violations(spark, suite.bronze_checks(tables), relations)
     )
@@ -90,7 +90,7 @@ def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], run_folder:
         lambda: publish("dim_product", G.dim_product(
             silver["stg_product_variants"], silver["stg_products"], silver["stg_categories"])),
     ])
-    return {name: read_table(spark, run_folder, name) for name in GOLD_CONTRACTS}
+    return read_tables(spark, run_folder, GOLD_TABLES)
 
 
 def gold_build(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root: str) -> DataFrame:
@@ -127,8 +127,7 @@ def read_gold(spark: SparkSession, gold_root: str) -> dict[str, DataFrame] | Non
     run_id = published_gold_run(spark, gold_root)
     if run_id is None:
         return None
-    folder = _gold_run_folder(gold_root, run_id)
-    return {name: read_table(spark, folder, name) for name in GOLD_CONTRACTS}
+    return read_tables(spark, _gold_run_folder(gold_root, run_id), GOLD_TABLES)
 
 
 def daily_refresh(spark: SparkSession, source_folder: str, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.operators import gold as G
 from vitrine.operators.silver import SILVER_BY_SOURCE, SILVER_MODELS, conform
 from vitrine.sources.publish import publish_view
-from vitrine.sources.tables import present_tables, read_table
+from vitrine.sources.tables import present_tables, read_tables
 
 
 def silver_views(spark: SparkSession, folder: str, tables: Sequence[str] | None = None,
@@ -25,9 +25,9 @@ def silver_views(spark: SparkSession, folder: str, tables: Sequence[str] | None
     """
     tables = list(tables) if tables is not None else present_tables(spark, folder)
     views = {}
-    for table in tables:
+    for table, df in read_tables(spark, folder, tables).items():
         name = SILVER_BY_SOURCE[table]
-        views[name] = conform(read_table(spark, folder, table), SILVER_MODELS[name])
+        views[name] = conform(df, SILVER_MODELS[name])
         if publish:
             publish_view(views[name], name)
     return views

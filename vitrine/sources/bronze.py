@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.plans.concurrency import run_concurrently
+from vitrine.concurrency import run_concurrently
 from vitrine.schemas import SENSITIVE_COLUMNS
 from vitrine.sources.tables import read_table, table_path
 

@@ -8,10 +8,12 @@ use that layout, so the same reader serves every layer.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.concurrency import run_concurrently
 from vitrine.schemas import CORE_SOURCE_TABLES, OPTIONAL_SOURCE_TABLES
 
 
@@ -24,6 +26,16 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def read_tables(spark: SparkSession, folder: str, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """Several tables of ``folder`` at once, keyed by name.
+
+    Opening a table lists its files and reads Parquet footers; the tables
+    are opened concurrently, which matters on object stores.
+    """
+    frames = run_concurrently([lambda t=t: read_table(spark, folder, t) for t in tables])
+    return dict(zip(tables, frames))
+
+
 def table_exists(spark: SparkSession, folder: str, table: str) -> bool:
     """Whether ``folder`` holds the table.  Only file metadata is touched."""
     try:
@@ -35,9 +47,8 @@ def table_exists(spark: SparkSession, folder: str, table: str) -> bool:
 
 def present_tables(spark: SparkSession, folder: str) -> list[str]:
     """The core source tables plus whichever optional ones ``folder`` holds."""
-    return list(CORE_SOURCE_TABLES) + [
-        t for t in OPTIONAL_SOURCE_TABLES if table_exists(spark, folder, t)
-    ]
+    found = run_concurrently([lambda t=t: table_exists(spark, folder, t) for t in OPTIONAL_SOURCE_TABLES])
+    return list(CORE_SOURCE_TABLES) + [t for t, ok in zip(OPTIONAL_SOURCE_TABLES, found) if ok]
 
 
 def work_root(spark: SparkSession) -> str:
