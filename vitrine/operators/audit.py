@@ -123,11 +123,11 @@ def top_products(order_items: DataFrame, product_variants: DataFrame, products:
     )
     joined = per_variant.join(
         product_variants.select("variant_id", "product_id"), "variant_id", "inner"
-    ).join(products.select("product_id", "name"), "product_id", "inner")
+    ).join(products.select("product_id", F.col("name").alias("product_name")), "product_id", "inner")
     return (
-        joined.groupBy("name")
+        joined.groupBy("product_name")
         .agg(summed(F.col("variant_revenue")).alias("revenue"))
-        .orderBy(F.col("revenue").desc(), F.col("name").asc_nulls_last())
+        .orderBy(F.col("revenue").desc(), F.col("product_name").asc_nulls_last())
         .limit(k)
     )
 
