@@ -144,3 +144,23 @@ def test_empty_sources_give_empty_layers(spark, root):
     assert {r.layer for r in again.collect()} == {"gold"}
     with pytest.raises(ValueError):
         layers.refresh(spark, None, f"{root}/out", ("bronze", "gold"))
+
+
+def test_declared_suite_agrees_with_layer_reports(spark, data_dir, root):
+    from vitrine.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    declared = {(r.layer, r.table_name, r.check_name): r.violations
+                for r in jobs.declared_check_suite(spark, folder).collect()}
+    refreshed = {(r.layer, r.table_name, r.check_name): r.violations
+                 for r in layers.daily_refresh(spark, folder, root).collect()}
+    gold = {("gold", r.table_name, r.check_name): r.violations
+            for r in layers.gold_build(spark, silver_views(spark, folder), f"{root}/gold2").collect()}
+    assert len(declared) == 125
+    for key, n in {**refreshed, **gold}.items():
+        if key in declared:
+            assert declared[key] == n, key
+    generic_prefixes = ("check_not_null", "check_unique", "check_accepted_values",
+                        "check_relationships", "check_composite_unique")
+    layered = {k for k in {**refreshed, **gold} if k[2].startswith(generic_prefixes)}
+    assert layered == set(declared)
