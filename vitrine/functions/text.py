@@ -18,6 +18,9 @@ CURRENCY_CODE_PATTERN = r"\A[A-Z]{3}\z"
 # Plural folding: a token longer than this many characters that ends in
 # ``s`` also counts without the ``s``.
 _FOLD_MIN_LENGTH = 3
+# The folded form of such a token: a whole token of at least four letters or
+# digits ending in ``s``, captured without its final ``s``.
+PLURAL_PATTERN = r"(?<![\p{L}\p{Nd}])([\p{L}\p{Nd}]{3,})s(?![\p{L}\p{Nd}])"
 
 
 def search_tokens(*texts: Column) -> Column:
@@ -25,14 +28,13 @@ def search_tokens(*texts: Column) -> Column:
 
     The texts are joined with a blank (nulls contribute nothing), lower-cased
     and split into runs of letters or digits; each token longer than three
-    characters ending in ``s`` is added once more without it.
+    characters ending in ``s`` is added once more without it.  Both are
+    regular-expression extractions, so the expression stays in generated
+    code (no lambda functions).
     """
     joined = F.lower(F.concat_ws(" ", *texts))
     tokens = F.regexp_extract_all(joined, F.lit(TOKEN_PATTERN), 0)
-    plurals = F.filter(
-        tokens, lambda t: (F.length(t) > _FOLD_MIN_LENGTH) & t.endswith("s")
-    )
-    singulars = F.transform(plurals, lambda t: F.substring(t, 1, F.length(t) - 1))
+    singulars = F.regexp_extract_all(joined, F.lit(PLURAL_PATTERN), 1)
     return F.array_union(tokens, singulars)
 
 
