@@ -193,3 +193,12 @@ def test_pii_audit(spark):
                    "phone_number": "phone", "street_address": "address", "email_address": "email",
                    "street_name": "name", "username": "name", "e_mail": "email",
                    "zip_code": "address", "mobile": "phone", "ship_postal_code": "address"}
+
+
+def test_pii_audit_of_one_schema(spark):
+    cols = spark.createDataFrame(
+        [("SILVER", "stg_users", "EMAIL"), ("SILVER", "stg_users", "PHONE"),
+         ("BRONZE", "users", "PASSWORD_HASH"), ("GOLD", "dim_customer", "CUSTOMER_KEY")],
+        "table_schema string, table_name string, column_name string")
+    assert audit_pii_columns(cols, "gold").isEmpty()
+    assert {r.pii_type for r in audit_pii_columns(cols, "Silver").collect()} == {"email", "phone"}

@@ -44,8 +44,15 @@ def relation_columns(spark: SparkSession, relations: Mapping[str, DataFrame]) ->
     return spark.createDataFrame(rows, COLUMNS_SCHEMA)
 
 
-def audit_pii_columns(columns: DataFrame) -> DataFrame:
-    """Columns whose names look like direct personal data, sorted by table and column."""
+def audit_pii_columns(columns: DataFrame, schema: str | None = None) -> DataFrame:
+    """Columns whose names look like direct personal data, sorted by table and column.
+
+    ``columns`` has ``table_name`` and ``column_name``; with ``schema``, it
+    also has ``table_schema`` and only the relations of that schema (compared
+    case-insensitively) are audited.
+    """
+    if schema is not None:
+        columns = columns.where(F.lower(F.col("table_schema")) == schema.lower())
     name = F.lower(F.col("column_name"))
     klass = None
     for pii_type, tokens in PII_CLASSES:
