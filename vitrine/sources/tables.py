@@ -56,15 +56,19 @@ def work_root(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``; when the session has none,
     a folder inside the SQL warehouse is taken and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+    checkpoint folder, so ``DataFrame.checkpoint`` works as well.  Sessions
+    without a local SparkContext (Spark Connect) use the setting as it is.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_vitrine_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
