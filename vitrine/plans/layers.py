@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.concurrency import run_concurrently
 from vitrine.functions.frames import union_all
 from vitrine.operators import gold as G
 from vitrine.plans import suite
-from vitrine.concurrency import run_concurrently
 from vitrine.plans.models import silver_views
 from vitrine.schemas import GOLD_CONTRACTS, GOLD_TABLES
 from vitrine.sources.bronze import bronze_load
@@ -235,7 +235,7 @@ def compare_fingerprints(first: DataFrame, second: DataFrame) -> DataFrame:
     )
     same = (F.col("n1") > 0) & (F.col("n2") > 0) & F.col("first_run").eqNullSafe(F.col("second_run"))
     return grouped.where(~same).select(
-        "table_name", "currency", "measure", "first_run", "second_run"
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in CONSISTENCY_SCHEMA.fields]
     )
 
 
