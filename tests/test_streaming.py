@@ -66,3 +66,32 @@ def test_restart_with_late_rows_and_copies(spark):
     want = {o: (s, (t - epoch) // dt.timedelta(microseconds=1), n)
             for o, (s, t, n) in _expected(rows).items()}
     assert got == want
+
+
+def test_compaction_keeps_the_answer(spark):
+    from vitrine.streaming.status import compact_status
+
+    work = new_run_folder(spark, f"test-compact-{uuid.uuid4().hex[:6]}")
+    inbox = f"{work}/inbox"
+    rows = _rows()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+    def answer():
+        return {r.order_id: (r.status, r.micros, r.n_changes)
+                for r in current_status(spark, f"{work}/out")
+                .withColumn("micros", F.unix_micros("changed_at")).collect()}
+
+    def expected(seen):
+        return {o: (s, (t - epoch) // dt.timedelta(microseconds=1), n)
+                for o, (s, t, n) in _expected(seen).items()}
+
+    assert compact_status(spark, f"{work}/out") is None
+    _write(spark, inbox, "part1", rows[:3])
+    run_status_stream(read_history_stream(spark, inbox), f"{work}/out", f"{work}/ck")
+    first = compact_status(spark, f"{work}/out")
+    assert first is not None and answer() == expected(rows[:3])
+    _write(spark, inbox, "part2", rows[2:] + rows[:1])
+    run_status_stream(read_history_stream(spark, inbox), f"{work}/out", f"{work}/ck")
+    assert answer() == expected(rows)
+    assert compact_status(spark, f"{work}/out") > first
+    assert answer() == expected(rows)

@@ -11,6 +11,8 @@ or repeats and the result does not depend on arrival order or batch sizes.
 Each micro-batch's updated orders are written to a folder named by its batch
 id, replacing that folder if the batch is replayed after a failure; the
 current status of an order is its row in the latest batch that touched it.
+``compact_status`` folds the batches into a snapshot so reads stay bounded:
+readers take the newest snapshot plus the batches written after it.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("n_changes", T.LongType(), True),
     T.StructField("batch_id", T.LongType(), True),
 ])
+SNAPSHOT_SCHEMA = T.StructType(RESULT_SCHEMA.fields + [T.StructField("upto", T.LongType(), True)])
+
+UPDATES = "updates"
+SNAPSHOTS = "snapshots"
 
 
 def read_history_stream(spark: SparkSession, folder: str, file_pattern: str = "*",
@@ -71,7 +77,9 @@ def run_status_stream(history: DataFrame, output_folder: str, checkpoint_folder:
             F.col("latest.changed_at").alias("changed_at"),
             F.col("n_changes").cast(T.LongType()).alias("n_changes"),
         )
-        out.write.mode("overwrite").parquet(f"{output_folder.rstrip('/')}/batch_id={batch_id}")
+        out.write.mode("overwrite").parquet(
+            f"{output_folder.rstrip('/')}/{UPDATES}/batch_id={batch_id}"
+        )
 
     writer = (
         latest_status_updates(history).writeStream.outputMode("update")
@@ -83,20 +91,56 @@ def run_status_stream(history: DataFrame, output_folder: str, checkpoint_folder:
     query.awaitTermination()
 
 
+def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _latest_rows(spark: SparkSession, output_folder: str) -> DataFrame:
+    """Each order's row from the latest batch that touched it, with that batch id."""
+    root = output_folder.rstrip("/")
+    snapshots = _read_or_empty(spark, SNAPSHOT_SCHEMA, f"{root}/{SNAPSHOTS}")
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    updates = _read_or_empty(spark, RESULT_SCHEMA, f"{root}/{UPDATES}")
+    if upto is not None:
+        snapshots = snapshots.where(F.col("upto") == upto).drop("upto")
+        rows = snapshots.unionByName(updates.where(F.col("batch_id") > upto))
+    else:
+        rows = updates
+    newest = F.max_by(F.struct("status", "changed_at", "n_changes", "batch_id"), F.col("batch_id"))
+    return rows.groupBy("order_id").agg(newest.alias("s")).select(
+        "order_id", "s.status", "s.changed_at", "s.n_changes", "s.batch_id"
+    )
+
+
 def current_status(spark: SparkSession, output_folder: str) -> DataFrame:
     """The current status table: each order's row from the latest batch that updated it.
 
     The batch id comes from the ``batch_id=<n>`` folder names, read as a
-    partition column.
+    partition column; only the newest snapshot and the batches after it
+    are read.
     """
-    try:
-        updates = spark.read.schema(RESULT_SCHEMA).parquet(output_folder)
-    except AnalysisException:
-        updates = spark.createDataFrame([], RESULT_SCHEMA)
-    newest = F.max_by(F.struct("status", "changed_at", "n_changes"), F.col("batch_id"))
-    return updates.groupBy("order_id").agg(newest.alias("s")).select(
-        "order_id", "s.status", "s.changed_at", "s.n_changes"
+    return _latest_rows(spark, output_folder).drop("batch_id")
+
+
+def compact_status(spark: SparkSession, output_folder: str) -> int | None:
+    """Fold every written batch into a new snapshot; run while the stream is stopped.
+
+    Returns the last batch id the snapshot covers (None when nothing was
+    written).  Batch folders are left in place; readers skip those the
+    newest snapshot covers.
+    """
+    root = output_folder.rstrip("/")
+    updates = _read_or_empty(spark, RESULT_SCHEMA, f"{root}/{UPDATES}")
+    upto = updates.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    _latest_rows(spark, output_folder).write.mode("overwrite").parquet(
+        f"{root}/{SNAPSHOTS}/upto={upto}"
     )
+    return int(upto)
 
 
 def order_status_latest(spark: SparkSession, history_folder: str, work_folder: str,
