@@ -90,3 +90,13 @@ def test_rollup_to_roots(spark):
     assert got == {(1, "USD", dt.date(2026, 1, 1)): (Decimal("15.00"), 3),
                    (None, "USD", dt.date(2026, 1, 1)): (Decimal("1.00"), 1),
                    (None, None, None): (Decimal("2.00"), 1)}
+
+
+def test_deep_chain_stays_linear(spark):
+    # A twelve-level chain: each round's plan must not contain all earlier rounds.
+    rows = [{"category_id": 1, "parent_category_id": None, "slug": "c1"}] + [
+        {"category_id": i, "parent_category_id": i - 1, "slug": f"c{i}"} for i in range(2, 13)]
+    got = {r.category_id: (r.root_category_id, r.depth, r.path, r.status)
+           for r in category_ancestry(table(spark, "categories", rows)).collect()}
+    assert got == brute_force(rows)
+    assert got[12][1] == 11 and got[12][2].count("/") == 11

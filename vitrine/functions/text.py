@@ -32,9 +32,18 @@ def search_tokens(*texts: Column) -> Column:
     regular-expression extractions, so the expression stays in generated
     code (no lambda functions).
     """
-    joined = F.lower(F.concat_ws(" ", *texts))
-    tokens = F.regexp_extract_all(joined, F.lit(TOKEN_PATTERN), 0)
-    singulars = F.regexp_extract_all(joined, F.lit(PLURAL_PATTERN), 1)
+    return folded_tokens(search_text(*texts))
+
+
+def search_text(*texts: Column) -> Column:
+    """The texts joined with a blank (nulls contribute nothing), lower-cased."""
+    return F.lower(F.concat_ws(" ", *texts))
+
+
+def folded_tokens(text: Column) -> Column:
+    """Tokens of an already lower-cased text plus the folded forms of plurals."""
+    tokens = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+    singulars = F.regexp_extract_all(text, F.lit(PLURAL_PATTERN), 1)
     return F.array_union(tokens, singulars)
 
 

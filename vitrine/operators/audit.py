@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.frames import union_all
 from vitrine.functions.money import summed
-from vitrine.functions.text import fold_query, search_tokens
+from vitrine.functions.text import fold_query, folded_tokens, search_text
 from vitrine.operators.reconcile import lines_differ, totals_differ
 
 FULFILLED_STATUSES = ("paid", "processing", "shipped", "delivered")
@@ -142,13 +142,15 @@ def search_products(products: DataFrame, query: str = "widget") -> DataFrame:
     wanted = fold_query(query)
     if not wanted:
         return products.where(F.lit(False)).select("product_id", "name")
-    tokens = search_tokens(F.col("name"), F.col("description"))
-    # A cheap substring pre-filter keeps the tokenizer off most rows.
-    text = F.lower(F.concat_ws(" ", F.col("name"), F.col("description")))
+    # The lower-cased text is built once; a substring pre-filter on it keeps
+    # the tokenizer off rows that cannot match.
+    texts = products.select(
+        "product_id", "name", search_text(F.col("name"), F.col("description")).alias("__text")
+    )
     prefilter = F.lit(True)
     for w in wanted:
-        prefilter = prefilter & text.contains(w)
-    candidates = products.where(prefilter).withColumn("__tokens", tokens)
+        prefilter = prefilter & F.col("__text").contains(w)
+    candidates = texts.where(prefilter).withColumn("__tokens", folded_tokens(F.col("__text")))
     match = F.lit(True)
     for w in wanted:
         match = match & F.array_contains(F.col("__tokens"), F.lit(w))

@@ -21,6 +21,21 @@ from vitrine.sources.tables import work_root
 
 OK, ORPHAN, CYCLE = "ok", "orphan", "cycle"
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, with fresh column identities.
+
+    A checkpoint keeps the attribute ids of the plan it came from, and the
+    rounds of the walk all come from one lineage; re-aliasing the columns
+    keeps their union unambiguous.
+    """
+    stored = df.checkpoint()
+    return stored.select(*[F.col(c).alias(c) for c in stored.columns])
+
+
+# Rounds of the walk between two checkpoints of its state.
+_ROUNDS_PER_CHECKPOINT = 4
+
+
 def _expand(nodes: DataFrame, seeds: DataFrame) -> DataFrame:
     """All nodes reachable downward from ``seeds``, materialised.
 
@@ -29,9 +44,12 @@ def _expand(nodes: DataFrame, seeds: DataFrame) -> DataFrame:
     its parent's root and status, one more level of depth and the path
     extended by its own slug (null stays null).  A node already resolved is
     never expanded again, so even repeated ids cannot make the walk loop.
-    Each round's frontier is cached while the walk runs; the result is
-    checkpointed to the shared checkpoint folder, which cuts the lineage of
-    the rounds, and the cached rounds are released.
+
+    Each round's plan contains the previous frontier and everything resolved
+    so far, so without a cut it would grow exponentially with the depth.
+    Rounds are cached, and every few rounds the frontier and the resolved
+    set are checkpointed to the shared checkpoint folder, which resets the
+    plan to stored leaves.
     """
     work_root(nodes.sparkSession)
     children = nodes.select(
@@ -39,28 +57,33 @@ def _expand(nodes: DataFrame, seeds: DataFrame) -> DataFrame:
         F.col("parent_category_id").alias("parent_id"),
         F.col("slug").alias("child_slug"),
     ).where(F.col("parent_id").isNotNull())
-    resolved = seeds
-    frontier = seeds
+    frontier = _stored(seeds)
+    resolved = frontier
     cached = []
+    rounds = 0
     try:
         while True:
-            step = frontier.join(
-                children, F.col("category_id") == F.col("parent_id"), "inner"
-            ).select(
-                F.col("child_id").alias("category_id"),
-                "root_category_id",
-                (F.col("depth") + 1).alias("depth"),
-                F.concat(F.col("path"), F.lit("/"), F.col("child_slug")).alias("path"),
-                "status",
+            rounds += 1
+            step = (
+                frontier.join(children, F.col("category_id") == F.col("parent_id"), "inner")
+                .select(
+                    F.col("child_id").alias("category_id"),
+                    "root_category_id",
+                    (F.col("depth") + 1).alias("depth"),
+                    F.concat(F.col("path"), F.lit("/"), F.col("child_slug")).alias("path"),
+                    "status",
+                )
+                .join(resolved.select("category_id"), "category_id", "left_anti")
+                .dropDuplicates(["category_id"])
+                .cache()
             )
-            step = step.join(resolved.select("category_id"), "category_id", "left_anti")
-            step = step.dropDuplicates(["category_id"]).cache()
             cached.append(step)
             if step.isEmpty():
-                break
+                return _stored(resolved)
             resolved = resolved.unionByName(step)
             frontier = step
-        return resolved.checkpoint()
+            if rounds % _ROUNDS_PER_CHECKPOINT == 0:
+                resolved, frontier = _stored(resolved), _stored(frontier)
     finally:
         for df in cached:
             df.unpersist()
