@@ -25,12 +25,15 @@ LABELLERS = {
     "capitals": (0.50, 0.12),       # capitals per ASCII letter
     "exclamations": (0.30, 0.03),   # exclamation marks per word
     "repetition": (0.30, 0.05),     # words equal to the one before
+    "echoes": (0.30, 0.05),         # words equal to the last but one
     "short_words": (0.08, 0.18),    # words of up to three bytes
+    "letters": (0.80, 0.92),        # letters and digits per byte that is not blank
 }
 SHAPES = 512
 #: Texts, at most, on which the linear scorer is trained.
 TRAINING_ROWS = 20_000
-_SYMBOL, _BAR, _MARK = (np.array([chr(b) in of for b in range(256)]) for of in ("#*$%&|<>", "|", "!"))
+_SYMBOL, _BAR, _MARK, _BLANK = (
+    np.array([chr(b) in of for b in range(256)]) for of in ("#*$%&|<>", "|", "!", " \t\n\v\f\r"))
 _UPPER, _LETTER = (np.array([b < 128 and test(chr(b)) for b in range(256)]) for test in (str.isupper, str.isalpha))
 _SHAPE = np.array([b if b < 128 and not chr(b).isalnum() else 48 if b < 58 else 65 if b < 91 else 97
                    for b in range(256)], np.uint64)
@@ -48,21 +51,28 @@ def votes(column: pa.Array) -> np.ndarray:
     found = tx.words(column, lower=False)
     words = np.diff(found.bounds)
     count = lambda table: tx.per_row(table[data].astype(np.int64), offsets)
-    again = np.concatenate(([False], found.hash[1:] == found.hash[:-1]))[:len(found.hash)]
-    again[found.bounds[:-1][words > 0]] = False
     per_word = np.maximum(words, 1)
+
+    def repeated(distance: int) -> np.ndarray:
+        equal = (found.hash[distance:] == found.hash[:-distance]) & (found.row[distance:] == found.row[:-distance])
+        return np.bincount(found.row[distance:][equal], minlength=len(words)) / per_word
+
     shares = {
         "symbols": count(_SYMBOL) / per_word,
         "separators": count(_BAR) / per_word,
         "capitals": count(_UPPER) / np.maximum(count(_LETTER), 1),
         "exclamations": count(_MARK) / per_word,
-        "repetition": tx.per_row(again.astype(np.int64), found.bounds) / per_word,
+        "repetition": repeated(1),
+        "echoes": repeated(2),
         "short_words": tx.per_row((found.end - found.start <= 3).astype(np.int64), found.bounds) / per_word,
+        "letters": count(tx.ALPHANUMERIC) / np.maximum(count(~_BLANK), 1),
     }
     out = np.zeros((len(column), len(LABELLERS)), np.int64)
     for k, (name, (bad, good)) in enumerate(LABELLERS.items()):
         sign = 1 if bad > good else -1
         out[:, k] = np.where(sign * shares[name] >= sign * bad, -1, np.where(sign * shares[name] <= sign * good, 1, 0))
+    few = list(LABELLERS).index("short_words")
+    out[words < 20, few] = 0  # too few words to tell
     out[words == 0] = -1
     return out
 
