@@ -29,10 +29,10 @@ from vitrine.llm.bloom import PRUNING_BITS, build, contains
 SIMILARITY = 0.8
 STRIDE = 4
 STEPS = 16
-SAMPLED = 5
-TABLES = 6
+SAMPLED = 7
+TABLES = 8
 PROBES = 2
-#: Steps of the walk that each repetition samples: one of each fifth of the walk.
+#: Steps of the walk that each repetition samples: drawn anew for each.
 _SAMPLES = np.sort(np.random.default_rng(7).permuted(np.tile(np.arange(STEPS), (TABLES, 1)), axis=1)[:, :SAMPLED], axis=1)
 
 
@@ -89,8 +89,9 @@ def _suspects(known, reach: int):
             low, high = np.maximum(at - reach, offsets[row]), np.minimum(at + 2 * reach, offsets[row + 1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(signed[table, walk].view(np.int64)), batch.column(0).take(pa.array(row)),
-                 pa.array([data[a:b] for a, b in zip(low, high)], pa.binary()), pa.array(at - low)],
-                ["signature", "doc_id", "around", "at"])
+                 pa.array([data[a:b] for a, b in zip(low, high)], pa.binary()), pa.array(at - low),
+                 pa.array(at - offsets[row])],
+                ["signature", "doc_id", "around", "at", "place"])
 
     return work
 
@@ -147,8 +148,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     signed = items.mapInArrow(_item_signatures, "signature long, item_id long, item string, before long")
     known = documents.sparkSession.sparkContext.broadcast(build(signed.select("signature"), PRUNING_BITS, PROBES))
     suspects = (documents.where("text is not null").select("doc_id", "text")
-                .mapInArrow(_suspects(known, longest), "signature long, doc_id long, around binary, at long"))
+                .mapInArrow(_suspects(known, longest), "signature long, doc_id long, around binary, at long, place long"))
     return (suspects.join(signed.dropDuplicates(["signature", "item_id"]), "signature")
+            .withColumn("start", F.col("place") - F.col("before"))  # where the item would begin
+            .dropDuplicates(["doc_id", "item_id", "start"])
             .withColumn("similarity", _similarity("item", "before", "around", "at"))
             .where(F.col("similarity") >= SIMILARITY)
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
