@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from vitrine.llm import text as tx
+from vitrine.llm.bloom import may_match
 from vitrine.llm.storage import stored
 
 #: Jaccard similarity as a fraction, so that limits are exact.
@@ -28,7 +29,8 @@ ALIKE, OF = 4, 5
 SIMILARITY = ALIKE / OF
 #: Places in the table of word frequencies, one byte each.
 PLACES = 1 << 24
-_ID_BITS = 40  # of a word's hash
+_ID_BYTES = 5  # of a word's hash
+_ID_BITS = 8 * _ID_BYTES
 
 
 def _line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -95,8 +97,8 @@ def _describe_lines(frequencies):
             firsts = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
                 [pa.array(word[chosen].astype(np.int64)), pa.array(place[chosen].astype(np.int32))], ["word", "place"]))
             joins = np.diff(ends) > 0
-            ids = word.astype("<u8").tobytes()
-            words = pa.array([ids[8 * a:8 * b] if j else None for a, b, j in zip(bounds[:-1], bounds[1:], joins)], pa.binary())
+            ids = np.ascontiguousarray(word.view(np.uint8).reshape(-1, 8)[:, :_ID_BYTES]).tobytes()
+            words = pa.array([ids[_ID_BYTES * a:_ID_BYTES * b] if j else None for a, b, j in zip(bounds[:-1], bounds[1:], joins)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(number.astype(np.int32)),
                  pa.array(entry.view(np.int64)), pa.array(size.astype(np.int32)), pa.array(parity.view(np.int64)), firsts, words],
@@ -107,7 +109,11 @@ def _describe_lines(frequencies):
 
 @F.arrow_udf(IntegerType())
 def _shared_words(a: pa.Array, b: pa.Array) -> pa.Array:
-    ids = lambda value: np.frombuffer(value.as_buffer(), np.uint64)
+    def ids(value: pa.BinaryScalar) -> np.ndarray:
+        whole = np.zeros((len(value.as_buffer()) // _ID_BYTES, 8), np.uint8)
+        whole[:, :_ID_BYTES] = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, _ID_BYTES)
+        return whole.view(np.uint64).ravel()
+
     return pa.array([len(np.intersect1d(ids(x), ids(y), assume_unique=True)) for x, y in zip(a, b)], pa.int32())
 
 
@@ -140,7 +146,9 @@ def matching_entries(lines: DataFrame) -> DataFrame:
                     & (left * (ALIKE + OF) >= both * ALIKE)
                     & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) * (ALIKE + OF) <= both * (OF - ALIKE)))
              .select(F.col("a.entry").alias("a"), F.col("b.entry").alias("b")).distinct())
-    words = entries.select("entry", "size", "words").dropDuplicates(["entry"])
+    pairs = stored(pairs, "candidates")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("entry")).distinct()
+    words = entries.where(may_match(paired, F.col("entry"))).select("entry", "size", "words").dropDuplicates(["entry"])
     side = lambda name: words.select(F.col("entry").alias(name), F.col("size").alias(f"size_{name}"), F.col("words").alias(f"words_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .withColumn("shared", _shared_words("words_a", "words_b"))
