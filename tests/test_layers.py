@@ -12,7 +12,7 @@ from tests.builders import write_tables
 from vitrine.plans import layers, suite
 from vitrine.plans.models import silver_views
 from vitrine.schemas import CORE_SOURCE_TABLES
-from vitrine.sources.tables import new_run_folder
+from vitrine.sources.tables import new_run_folder, present_tables
 
 
 def _clean_shop() -> dict[str, list[dict]]:
@@ -56,7 +56,7 @@ def test_clean_refresh_publishes_gold_and_faulty_silver_keeps_it(spark, root):
     report = layers.daily_refresh(spark, src, f"{root}/out")
     assert {r.layer for r in report.collect()} == {"bronze", "silver", "gold"}
     assert report.where("violations > 0").isEmpty()
-    first_run = layers.published_gold_run(spark, f"{root}/out/gold")
+    first_run = layers.published_run(spark, f"{root}/out/gold")
     assert first_run is not None
     gold = layers.read_gold(spark, f"{root}/out/gold")
     assert gold["fct_orders"].count() == 1 and gold["fct_order_items"].count() == 1
@@ -68,7 +68,7 @@ def test_clean_refresh_publishes_gold_and_faulty_silver_keeps_it(spark, root):
     assert {r.layer for r in report.collect()} == {"bronze", "silver"}
     failed = {(r.table_name, r.check_name) for r in report.where("violations > 0").collect()}
     assert failed == {("stg_product_variants", "check_price_nonnegative")}
-    assert layers.published_gold_run(spark, f"{root}/out/gold") == first_run
+    assert layers.published_run(spark, f"{root}/out/gold") == first_run
 
 
 def test_failing_gold_check_is_not_published(spark, root):
@@ -95,10 +95,11 @@ def test_resume_reads_only_stored_layers(spark, root):
 
 
 def test_refresh_on_test_tables_stops_after_silver(spark, data_dir, root):
-    report = layers.daily_refresh(spark, os.path.join(data_dir, "sf0.001"), root)
+    source = os.path.join(data_dir, "sf0.001")
+    report = layers.daily_refresh(spark, source, root)
     rows = report.collect()
     assert {r.layer for r in rows} == {"bronze", "silver"}
-    assert {r.table_name for r in rows if r.layer == "bronze"} == set(CORE_SOURCE_TABLES)
+    assert {r.table_name for r in rows if r.layer == "bronze"} == set(present_tables(spark, source))
     assert any(r.violations > 0 for r in rows if r.layer == "silver")
 
 
@@ -156,7 +157,7 @@ def test_declared_suite_agrees_with_layer_reports(spark, data_dir, root):
                  for r in layers.daily_refresh(spark, folder, root).collect()}
     gold = {("gold", r.table_name, r.check_name): r.violations
             for r in layers.gold_build(spark, silver_views(spark, folder), f"{root}/gold2").collect()}
-    assert len(declared) == 125
+    assert len(declared) == 145
     for key, n in {**refreshed, **gold}.items():
         if key in declared:
             assert declared[key] == n, key
@@ -164,3 +165,26 @@ def test_declared_suite_agrees_with_layer_reports(spark, data_dir, root):
                         "check_relationships", "check_composite_unique")
     layered = {k for k in {**refreshed, **gold} if k[2].startswith(generic_prefixes)}
     assert layered == set(declared)
+
+
+def test_silver_stays_readable_when_bronze_fails(spark, root):
+    shop = _clean_shop()
+    src = write_tables(spark, f"{root}/src", shop)
+    layers.refresh(spark, src, f"{root}/out")
+    users = sorted(tuple(r) for r in spark.table("stg_users").collect())
+    shop["users"][0]["user_id"] = None
+    write_tables(spark, src, {"users": shop["users"]})
+    with pytest.raises(layers.LayerFailed) as failure:
+        layers.refresh(spark, src, f"{root}/out", raise_on_failure=True)
+    assert {r.layer for r in failure.value.report.collect()} == {"bronze"}
+    assert sorted(tuple(r) for r in spark.table("stg_users").collect()) == users
+    assert {r.layer for r in layers.resume_refresh(spark, f"{root}/out", "silver").collect()} == {"silver", "gold"}
+
+
+def test_failed_silver_and_gold_signal_too(spark, root):
+    for table, column, value, layer in (("product_variants", "price", "-1.00", "silver"), ("shop_orders", "grand_total", "26.00", "gold")):
+        shop = _clean_shop()
+        shop[table][0][column] = value
+        src = write_tables(spark, f"{root}/{layer}", shop)
+        with pytest.raises(layers.LayerFailed, match=layer):
+            layers.refresh(spark, src, f"{root}/{layer}-out", raise_on_failure=True)

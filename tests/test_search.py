@@ -7,13 +7,13 @@ import os
 import regex
 
 from tests.builders import table
-from vitrine.functions.text import TOKEN_PATTERN, fold_query
+from vitrine.functions.text import TOKEN_PATTERN
 from vitrine.operators.audit import search_products
 from vitrine.sources.tables import read_table
 
 
 def brute_force(rows, query):
-    wanted = set(fold_query(query))
+    wanted = regex.findall(TOKEN_PATTERN, query.lower())
     if not wanted:
         return set()
     hits = set()
@@ -21,7 +21,7 @@ def brute_force(rows, query):
         text = " ".join(t for t in (name, desc) if t is not None).lower()
         tokens = set(regex.findall(TOKEN_PATTERN, text))
         tokens |= {t[:-1] for t in tokens if len(t) > 3 and t.endswith("s")}
-        if wanted <= tokens:
+        if all(w in tokens or (len(w) > 3 and w.endswith("s") and w[:-1] in tokens) for w in wanted):
             hits.add(pid)
     return hits
 
@@ -47,3 +47,15 @@ def test_search_on_test_tables(spark, data_dir):
         for query in ("widget", "steel", "the widgets"):
             got = {r.product_id for r in search_products(df, query).collect()}
             assert got == brute_force(rows, query), (scale, query)
+
+
+def test_a_plural_search_finds_the_singular(spark):
+    # Made-up products; the answers are written out by hand.
+    products = spark.createDataFrame(
+        [(1, "Widget", None), (2, "Two widgets", "blue"), (3, "Gadget", "no match"), (4, "Glas", "bus")],
+        "product_id long, name string, description string")
+    found = lambda query: sorted(r.product_id for r in search_products(products, query).collect())
+    assert found("widgets") == [1, 2]
+    assert found("widget") == [1, 2]
+    assert found("blue widgets") == [2]
+    assert found("bus") == [4]

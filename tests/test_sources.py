@@ -125,3 +125,14 @@ def test_silver_from_one_landing_day(spark, folder, data_dir):
     assert from_landing.exceptAll(direct).isEmpty() and direct.exceptAll(from_landing).isEmpty()
     products = stg_products(landing.read_day_as_source(spark, root, "products", "2026-02-01"))
     assert products.where("search IS NOT NULL").isEmpty()
+
+
+def test_database_reads_are_mapped_and_split():
+    from vitrine.sources.jdbc import key_column, read_options, source_table, split_options
+
+    assert source_table("orders") == "shop_orders" and key_column("orders") == "order_id"
+    options = read_options("jdbc:made-up", "shop_orders", "public", 10, {"user": "reader"})
+    assert options == {"url": "jdbc:made-up", "dbtable": "public.orders", "fetchsize": "10", "user": "reader"}
+    assert split_options("shop_orders", (1, 9), 4) == {
+        "partitionColumn": "order_id", "lowerBound": "1", "upperBound": "9", "numPartitions": "4"}
+    assert split_options("shop_orders", (None, None), 4) == {} == split_options("shop_orders", (3, 3), 4)

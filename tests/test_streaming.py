@@ -95,3 +95,13 @@ def test_compaction_keeps_the_answer(spark):
     assert answer() == expected(rows)
     assert compact_status(spark, f"{work}/out") > first
     assert answer() == expected(rows)
+
+
+def test_the_status_job_reads_a_file_and_a_folder_of_parts_alike(spark, data_dir, tmp_path):
+    from vitrine.plans.jobs import order_status_latest
+
+    source = f"{data_dir}/sf0.001"
+    log = spark.read.parquet(f"{source}/order_status_history.parquet")
+    log.repartition(3).write.parquet(f"{tmp_path}/order_status_history.parquet")
+    rows = lambda folder: sorted(map(tuple, order_status_latest(spark, folder).drop("batch_id").collect()), key=str)
+    assert rows(str(tmp_path)) == rows(source) and len(rows(source)) == log.select("order_id").distinct().count()

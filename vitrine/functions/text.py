@@ -23,18 +23,6 @@ _FOLD_MIN_LENGTH = 3
 PLURAL_PATTERN = r"(?<![\p{L}\p{Nd}])([\p{L}\p{Nd}]{3,})s(?![\p{L}\p{Nd}])"
 
 
-def search_tokens(*texts: Column) -> Column:
-    """Folded search tokens of the given text columns, as an array.
-
-    The texts are joined with a blank (nulls contribute nothing), lower-cased
-    and split into runs of letters or digits; each token longer than three
-    characters ending in ``s`` is added once more without it.  Both are
-    regular-expression extractions, so the expression stays in generated
-    code (no lambda functions).
-    """
-    return folded_tokens(search_text(*texts))
-
-
 def search_text(*texts: Column) -> Column:
     """The texts joined with a blank (nulls contribute nothing), lower-cased."""
     return F.lower(F.concat_ws(" ", *texts))
@@ -47,15 +35,13 @@ def folded_tokens(text: Column) -> Column:
     return F.array_union(tokens, singulars)
 
 
-def fold_query(query: str) -> list[str]:
-    """Folded tokens of a search phrase, the same rule applied in Python.
+def fold_query(query: str) -> list[list[str]]:
+    """The words of a search phrase, each with its forms: as typed and, for a plural, without its ``s``.
 
     The phrase is a parameter, not data, so it is tokenised on the driver.
     """
-    tokens = [t.lower() for t in _PY_TOKEN.findall(query or "")]
-    folded = set(tokens)
-    folded.update(t[:-1] for t in tokens if len(t) > _FOLD_MIN_LENGTH and t.endswith("s"))
-    return sorted(folded)
+    words = sorted({t.lower() for t in _PY_TOKEN.findall(query or "")})
+    return [[w, w[:-1]] if len(w) > _FOLD_MIN_LENGTH and w.endswith("s") else [w] for w in words]
 
 
 def is_currency_code(c: Column) -> Column:

@@ -148,10 +148,10 @@ def search_products(products: DataFrame, query: str = "widget") -> DataFrame:
         "product_id", "name", search_text(F.col("name"), F.col("description")).alias("__text")
     )
     prefilter = F.lit(True)
-    for w in wanted:
-        prefilter = prefilter & F.col("__text").contains(w)
+    for forms in wanted:  # the last form is part of the others
+        prefilter = prefilter & F.col("__text").contains(forms[-1])
     candidates = texts.where(prefilter).withColumn("__tokens", folded_tokens(F.col("__text")))
     match = F.lit(True)
-    for w in wanted:
-        match = match & F.array_contains(F.col("__tokens"), F.lit(w))
+    for forms in wanted:
+        match = match & F.arrays_overlap(F.col("__tokens"), F.array(*map(F.lit, forms)))
     return candidates.where(match).select("product_id", "name")

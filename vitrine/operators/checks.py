@@ -53,13 +53,13 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
                         report: Sequence[str] | None = None) -> DataFrame:
     """Child rows whose non-null ``column`` matches no ``parent.field``.
 
-    A null key passes.  The parent may be the child itself (a tree).  The
-    parent's keys are deduplicated first; that aggregate is partitioned on
-    the key, so the anti join reuses its partitioning.
+    A null key passes.  The parent may be the child itself (a tree).  An anti
+    join needs no distinct parent keys, and without that step a key that very
+    many children share can be split over several tasks.
     """
     keys = parent.select(F.col(field).alias("__parent_key")).where(
         F.col("__parent_key").isNotNull()
-    ).distinct()
+    )
     out = child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("__parent_key"), "left_anti"
     )

@@ -23,10 +23,10 @@ from vitrine.operators import rules as R
 from vitrine.operators.categories import category_ancestry, category_revenue_rollup
 from vitrine.operators.privacy import audit_pii_columns, relation_columns
 from vitrine.plans import layers, suite
-from vitrine.plans.models import order_facts, silver_subset, silver_views
+from vitrine.plans.models import line_facts, order_facts, silver_subset, silver_views, store_order_facts
 from vitrine.sources import landing
 from vitrine.sources.bronze import bronze_load
-from vitrine.sources.tables import new_run_folder, present_tables, read_table, read_tables
+from vitrine.sources.tables import new_run_folder, present_tables, read_table, read_tables, table_path
 from vitrine.streaming.status import order_status_latest as stream_order_status
 
 DEFAULT_SEARCH = "widget"
@@ -63,6 +63,22 @@ def stg_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return _stg(spark, folder, "stg_inventory")
 
 
+def stg_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return _stg(spark, folder, "stg_addresses")
+
+
+def stg_product_images(spark: SparkSession, folder: str) -> DataFrame:
+    return _stg(spark, folder, "stg_product_images")
+
+
+def stg_carts(spark: SparkSession, folder: str) -> DataFrame:
+    return _stg(spark, folder, "stg_carts")
+
+
+def stg_cart_items(spark: SparkSession, folder: str) -> DataFrame:
+    return _stg(spark, folder, "stg_cart_items")
+
+
 def stg_carriers(spark: SparkSession, folder: str) -> DataFrame:
     return _stg(spark, folder, "stg_carriers")
 
@@ -115,7 +131,7 @@ def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return order_facts(spark, folder)[1]
+    return line_facts(spark, folder)[1]
 
 
 # Metrics, monthly by default.
@@ -133,15 +149,15 @@ def average_ticket(spark: SparkSession, folder: str, period: str = "month") -> D
 
 
 def units_sold(spark: SparkSession, folder: str, period: str = "month") -> DataFrame:
-    return M.units_sold(order_facts(spark, folder)[1], period)
+    return M.units_sold(line_facts(spark, folder)[1], period)
 
 
 def merchandise_revenue(spark: SparkSession, folder: str, period: str = "month") -> DataFrame:
-    return M.merchandise_revenue(order_facts(spark, folder)[1], period)
+    return M.merchandise_revenue(line_facts(spark, folder)[1], period)
 
 
 def sales_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    orders, items = order_facts(spark, folder)
+    orders, items = line_facts(spark, folder)
     return M.sales_scorecard(orders, items, "month")
 
 
@@ -167,7 +183,11 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_composite_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_composite_unique(order_facts(spark, folder)[1], ("order_id", "product_key"))
+    """Order and product pairs on several lines; counted before orders are looked up, so a long order is no burden."""
+    s = silver_subset(spark, folder, "stg_orders", "stg_order_items")
+    lines = s["stg_order_items"].select("order_id", F.col("variant_id").alias("product_key"))
+    repeated = Q.check_composite_unique(lines, ("order_id", "product_key"))
+    return repeated.join(s["stg_orders"].select("order_id"), "order_id", "left_semi")
 
 
 # Business rules.
@@ -176,6 +196,18 @@ def check_order_items_grain(spark: SparkSession, folder: str) -> DataFrame:
     return R.check_order_items_grain(_stg(spark, folder, "stg_order_items"))
 
 
+def check_cart_items_grain(spark: SparkSession, folder: str) -> DataFrame:
+    return R.check_cart_items_grain(_stg(spark, folder, "stg_cart_items"))
+
+
+def check_image_sort_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return R.check_image_sort_unique(_stg(spark, folder, "stg_product_images"))
+
+
+def check_cart_qty_positive(spark: SparkSession, folder: str) -> DataFrame:
+    return R.check_cart_qty_positive(_stg(spark, folder, "stg_cart_items"))
+
+
 def check_movement_nonzero(spark: SparkSession, folder: str) -> DataFrame:
     return R.check_movement_nonzero(_stg(spark, folder, "stg_inventory_movements"))
 
@@ -211,8 +243,9 @@ def reconcile_order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_item_totals(spark: SparkSession, folder: str) -> DataFrame:
-    orders, items = order_facts(spark, folder)
-    return X.reconcile_item_totals(orders, items)
+    """Lines are summed per order straight from Silver, before they meet the orders."""
+    s = silver_subset(spark, folder, "stg_orders", "stg_order_items")
+    return X.reconcile_item_totals(s["stg_orders"], s["stg_order_items"])
 
 
 def reconcile_captured_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,8 +349,7 @@ def category_tree(spark: SparkSession, folder: str) -> DataFrame:
 def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_subset(spark, folder, "stg_orders", "stg_payments", "stg_order_items",
                       "stg_product_variants", "stg_products", "stg_categories")
-    orders = G.fct_orders(s["stg_orders"], s["stg_payments"])
-    items = G.fct_order_items(s["stg_order_items"], orders)
+    _, items = store_order_facts(spark, s)
     products = G.dim_product(s["stg_product_variants"], s["stg_products"], s["stg_categories"])
     ancestry = category_ancestry(read_table(spark, folder, "categories"))
     return category_revenue_rollup(items, products, ancestry, "month")
@@ -328,7 +360,7 @@ def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def order_status_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the status log table to its end and return each order's current status."""
     work = new_run_folder(spark, "order_status_latest")
-    return stream_order_status(spark, folder, work, file_pattern="order_status_history.parquet")
+    return stream_order_status(spark, table_path(folder, "order_status_history"), work)
 
 
 # Layer jobs that write.
@@ -378,8 +410,8 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rerun_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the Gold facts twice from the same Silver and report any difference."""
-    views = silver_subset(spark, folder, "stg_orders", "stg_payments", "stg_order_items")
+    """Build Gold twice from the same Silver and report any difference."""
+    views = silver_views(spark, folder)
     return layers.rerun_consistency(spark, views, new_run_folder(spark, "rerun"))
 
 

@@ -5,10 +5,10 @@ violations, later layers are not built and keep their previous contents.
 There is no automatic retry: Spark retries lost tasks, and a failed layer is
 re-run by resuming from the stored earlier layer.
 
-Gold is written to a fresh run folder and published only after its checks
-pass, by appending the run to a publication log next to the runs.  Readers
-take the latest published run, so a failed build never changes what they
-see and no data is copied to publish it.
+Bronze and Gold are written to a fresh run folder each and published only
+after their checks pass, by appending the run to a publication log next to the
+runs.  Readers take the latest published run, so a failed build never changes
+what they see and no data is copied to publish it.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from vitrine.plans.models import silver_views
 from vitrine.schemas import GOLD_CONTRACTS, GOLD_TABLES
 from vitrine.sources.bronze import bronze_load
 from vitrine.sources.publish import publish_table
-from vitrine.sources.tables import present_tables, read_table, read_tables, table_path
+from vitrine.sources.tables import is_missing_path, present_tables, read_table, read_tables, table_path
 
 PUBLICATIONS = "_published"
 PUBLICATION_SCHEMA = T.StructType([
@@ -39,6 +39,15 @@ PUBLICATION_SCHEMA = T.StructType([
 ])
 
 
+class LayerFailed(Exception):
+    """A layer's checks found violations; ``report`` has the rows of all layers that ran."""
+
+    def __init__(self, report: DataFrame):
+        self.report = report
+        failed = report.where("violations > 0").select("layer", "check_name").distinct().limit(20).collect()
+        super().__init__("failed checks: " + ", ".join(sorted(f"{r.layer}.{r.check_name}" for r in failed)))
+
+
 def _union(spark: SparkSession, reports: Sequence[DataFrame]) -> DataFrame:
     return union_all([spark.createDataFrame([], suite.REPORT_SCHEMA), *reports])
 
@@ -64,8 +73,36 @@ def silver_build(spark: SparkSession, bronze_folder: str) -> tuple[dict[str, Dat
     return views, report
 
 
-def _gold_run_folder(gold_root: str, run_id: str) -> str:
-    return f"{gold_root.rstrip('/')}/runs/{run_id}"
+def _run_folder(layer_root: str, run_id: str) -> str:
+    return f"{layer_root.rstrip('/')}/runs/{run_id}"
+
+
+def _new_run_id() -> str:
+    return f"{dt_.datetime.now(dt_.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def _publish_run(spark: SparkSession, layer_root: str, run_id: str) -> None:
+    marker = spark.createDataFrame([(run_id, dt_.datetime.now(dt_.timezone.utc))], PUBLICATION_SCHEMA)
+    marker.coalesce(1).write.mode("append").json(f"{layer_root.rstrip('/')}/{PUBLICATIONS}")
+
+
+def bronze_build(spark: SparkSession, source_folder: str, bronze_root: str) -> DataFrame:
+    """Load Bronze into a new run and publish it if its checks pass; the report."""
+    run_id, tables = _new_run_id(), present_tables(spark, source_folder)
+    folder = _run_folder(bronze_root, run_id)
+    bronze_load(spark, source_folder, folder, tables)
+    report = bronze_report(spark, folder, tables)
+    if suite.passed(report):
+        _publish_run(spark, bronze_root, run_id)
+    return report
+
+
+def stored_bronze(spark: SparkSession, bronze_root: str) -> str:
+    """The folder of the latest published Bronze."""
+    run_id = published_run(spark, bronze_root)
+    if run_id is None:
+        raise ValueError(f"no Bronze was published under {bronze_root}")
+    return _run_folder(bronze_root, run_id)
 
 
 def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], run_folder: str) -> dict[str, DataFrame]:
@@ -95,8 +132,8 @@ def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], run_folder:
 
 def gold_build(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root: str) -> DataFrame:
     """Build, check and (only if every check passes) publish the Gold layer."""
-    run_id = f"{dt_.datetime.now(dt_.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-    run_folder = _gold_run_folder(gold_root, run_id)
+    run_id = _new_run_id()
+    run_folder = _run_folder(gold_root, run_id)
     tables = write_gold(spark, silver, run_folder)
     relations = dict(tables)
     for view in ("stg_products", "stg_categories", "stg_payments"):
@@ -105,18 +142,17 @@ def gold_build(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root:
         spark, suite.count_violations(spark, suite.gold_checks(), relations)
     )
     if suite.passed(report):
-        marker = spark.createDataFrame(
-            [(run_id, dt_.datetime.now(dt_.timezone.utc))], PUBLICATION_SCHEMA
-        )
-        marker.coalesce(1).write.mode("append").json(f"{gold_root.rstrip('/')}/{PUBLICATIONS}")
+        _publish_run(spark, gold_root, run_id)
     return report
 
 
-def published_gold_run(spark: SparkSession, gold_root: str) -> str | None:
-    """The run id of the latest published Gold, or None if none was published."""
+def published_run(spark: SparkSession, layer_root: str) -> str | None:
+    """The run id of a layer's latest published build, or None if none was published."""
     try:
-        log = spark.read.schema(PUBLICATION_SCHEMA).json(f"{gold_root.rstrip('/')}/{PUBLICATIONS}")
-    except AnalysisException:
+        log = spark.read.schema(PUBLICATION_SCHEMA).json(f"{layer_root.rstrip('/')}/{PUBLICATIONS}")
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     latest = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
     return latest["run_id"] if latest else None
@@ -124,10 +160,10 @@ def published_gold_run(spark: SparkSession, gold_root: str) -> str | None:
 
 def read_gold(spark: SparkSession, gold_root: str) -> dict[str, DataFrame] | None:
     """The published Gold tables, or None when nothing was published yet."""
-    run_id = published_gold_run(spark, gold_root)
+    run_id = published_run(spark, gold_root)
     if run_id is None:
         return None
-    return read_tables(spark, _gold_run_folder(gold_root, run_id), GOLD_TABLES)
+    return read_tables(spark, _run_folder(gold_root, run_id), GOLD_TABLES)
 
 
 def daily_refresh(spark: SparkSession, source_folder: str, root: str) -> DataFrame:
@@ -136,17 +172,14 @@ def daily_refresh(spark: SparkSession, source_folder: str, root: str) -> DataFra
     Stops at the first layer whose checks fail.  Returns the union of the
     reports of the layers that ran.
     """
-    bronze = f"{root.rstrip('/')}/bronze"
-    tables = present_tables(spark, source_folder)
-    bronze_load(spark, source_folder, bronze, tables)
-    reports = [bronze_report(spark, bronze, tables)]
+    reports = [bronze_build(spark, source_folder, f"{root.rstrip('/')}/bronze")]
     if suite.passed(reports[-1]):
         reports += _from_silver(spark, root)
     return _union(spark, reports)
 
 
 def _from_silver(spark: SparkSession, root: str) -> list[DataFrame]:
-    views, report = silver_build(spark, f"{root.rstrip('/')}/bronze")
+    views, report = silver_build(spark, stored_bronze(spark, f"{root.rstrip('/')}/bronze"))
     reports = [report]
     if suite.passed(report):
         reports.append(gold_build(spark, views, f"{root.rstrip('/')}/gold"))
@@ -162,7 +195,7 @@ def resume_refresh(spark: SparkSession, root: str, layer: str) -> DataFrame:
     if layer == "silver":
         return _union(spark, _from_silver(spark, root))
     if layer == "gold":
-        views = silver_views(spark, f"{root.rstrip('/')}/bronze", publish=True)
+        views = silver_views(spark, stored_bronze(spark, f"{root.rstrip('/')}/bronze"), publish=True)
         return _union(spark, [gold_build(spark, views, f"{root.rstrip('/')}/gold")])
     raise ValueError(f"layer must be 'silver' or 'gold', got {layer!r}")
 
@@ -171,13 +204,14 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 def refresh(spark: SparkSession, source_folder: str | None, root: str,
-            layers: Sequence[str] = LAYERS) -> DataFrame:
+            layers: Sequence[str] = LAYERS, raise_on_failure: bool = False) -> DataFrame:
     """Build the given layers in order, gating each on its checks.
 
     ``("bronze", "silver", "gold")`` is the full daily refresh; a suffix
     such as ``("silver", "gold")`` or ``("gold",)`` rebuilds from the stored
     earlier layer without reading the sources (``source_folder`` may then be
-    None).  Empty sources are valid and give empty layers.
+    None).  Empty sources are valid and give empty layers.  A scheduler sets
+    ``raise_on_failure`` to get ``LayerFailed`` when a check finds violations.
     """
     wanted = tuple(layers)
     if wanted not in (LAYERS, LAYERS[1:], LAYERS[2:]):
@@ -185,8 +219,12 @@ def refresh(spark: SparkSession, source_folder: str | None, root: str,
     if wanted[0] == "bronze":
         if source_folder is None:
             raise ValueError("a Bronze load needs the source folder")
-        return daily_refresh(spark, source_folder, root)
-    return resume_refresh(spark, root, wanted[0])
+        report = daily_refresh(spark, source_folder, root)
+    else:
+        report = resume_refresh(spark, root, wanted[0])
+    if raise_on_failure and not suite.passed(report):
+        raise LayerFailed(report)
+    return report
 
 
 CONSISTENCY_SCHEMA = T.StructType([
@@ -240,15 +278,10 @@ def compare_fingerprints(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def rerun_consistency(spark: SparkSession, silver: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Build the Gold facts twice from the same Silver and report any difference."""
+    """Build all of Gold twice from the same Silver and report any difference in its facts."""
     def build(i: int) -> DataFrame:
-        folder = f"{root.rstrip('/')}/run{i}"
-        orders = G.fct_orders(silver["stg_orders"], silver["stg_payments"])
-        publish_table(orders, table_path(folder, "fct_orders"), GOLD_CONTRACTS["fct_orders"])
-        stored_orders = read_table(spark, folder, "fct_orders")
-        items = G.fct_order_items(silver["stg_order_items"], stored_orders)
-        publish_table(items, table_path(folder, "fct_order_items"), GOLD_CONTRACTS["fct_order_items"])
-        return gold_fingerprint(stored_orders, read_table(spark, folder, "fct_order_items"))
+        gold = write_gold(spark, silver, f"{root.rstrip('/')}/run{i}")
+        return gold_fingerprint(gold["fct_orders"], gold["fct_order_items"])
 
     first, second = run_concurrently([lambda: build(1), lambda: build(2)])
     return compare_fingerprints(first, second)

@@ -1,7 +1,8 @@
 """Lazy Silver and Gold relations over a folder of Bronze (or raw) tables.
 
-Nothing here runs a job: the returned DataFrames are plans that Catalyst
-inlines, prunes and pushes filters through when a query reads them.
+But for the stored order facts nothing here runs a job: the returned
+DataFrames are plans that Catalyst inlines, prunes and pushes filters through
+when a query reads them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.operators import gold as G
 from vitrine.operators.silver import SILVER_BY_SOURCE, SILVER_MODELS, conform
 from vitrine.sources.publish import publish_view
-from vitrine.sources.tables import present_tables, read_tables
+from vitrine.sources.tables import new_run_folder, present_tables, read_table, read_tables, table_path
 
 
 def silver_views(spark: SparkSession, folder: str, tables: Sequence[str] | None = None,
@@ -39,26 +40,25 @@ def silver_subset(spark: SparkSession, folder: str, *views: str) -> dict[str, Da
     return silver_views(spark, folder, sources)
 
 
-def gold_frames(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five Gold relations as lazy plans over Silver.
-
-    ``fct_order_items`` reads the lazy ``fct_orders`` here; the Gold build
-    instead reads it back from the stored table.
-    """
-    fct_orders = G.fct_orders(silver["stg_orders"], silver["stg_payments"])
-    return {
-        "dim_customer": G.dim_customer(silver["stg_users"]),
-        "dim_date": G.dim_date(silver["stg_orders"]),
-        "dim_product": G.dim_product(
-            silver["stg_product_variants"], silver["stg_products"], silver["stg_categories"]
-        ),
-        "fct_orders": fct_orders,
-        "fct_order_items": G.fct_order_items(silver["stg_order_items"], fct_orders),
-    }
-
-
 def order_facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """``(fct_orders, fct_order_items)`` over the raw tables of ``folder``."""
     s = silver_subset(spark, folder, "stg_orders", "stg_payments", "stg_order_items")
     orders = G.fct_orders(s["stg_orders"], s["stg_payments"])
     return orders, G.fct_order_items(s["stg_order_items"], orders)
+
+
+def store_order_facts(spark: SparkSession, silver: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """``(fct_orders, fct_order_items)`` with the orders written first.
+
+    Joined to a stored table, the lines of an order that has very many are
+    split over several tasks; a join to the orders' own joins could not be.
+    """
+    folder = new_run_folder(spark, "order_facts")
+    G.fct_orders(silver["stg_orders"], silver["stg_payments"]).write.parquet(table_path(folder, "fct_orders"))
+    orders = read_table(spark, folder, "fct_orders")
+    return orders, G.fct_order_items(silver["stg_order_items"], orders)
+
+
+def line_facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``store_order_facts`` over the raw tables of ``folder``."""
+    return store_order_facts(spark, silver_subset(spark, folder, "stg_orders", "stg_payments", "stg_order_items"))

@@ -51,7 +51,13 @@ def load_replace(df: DataFrame, target: str) -> None:
 
 def bronze_load(spark: SparkSession, source_folder: str, bronze_folder: str,
                 tables: Iterable[str]) -> DataFrame:
-    """Copy each source table in full into ``bronze_folder``.
+    """Copy each source table of a folder in full into ``bronze_folder``; see ``load_frames``."""
+    frames = run_concurrently([lambda t=t: (t, extract_source(spark, source_folder, t)) for t in tables])
+    return load_frames(spark, dict(frames), bronze_folder)
+
+
+def load_frames(spark: SparkSession, frames: dict[str, DataFrame], bronze_folder: str) -> DataFrame:
+    """Write extracted tables, from files or a database, to ``bronze_folder``.
 
     Tables are independent, so their loads are submitted together.  Returns
     the load summary: one row per table with the rows and columns written,
@@ -60,9 +66,9 @@ def bronze_load(spark: SparkSession, source_folder: str, bronze_folder: str,
     """
     def load(table: str) -> tuple[str, int, int]:
         target = table_path(bronze_folder, table)
-        load_replace(extract_source(spark, source_folder, table), target)
+        load_replace(exclude_sensitive(frames[table], table), target)
         stored = spark.read.parquet(target)
         return table.lower(), stored.count(), len(stored.columns)
 
-    summary = run_concurrently([lambda t=t: load(t) for t in tables])
+    summary = run_concurrently([lambda t=t: load(t) for t in frames])
     return spark.createDataFrame(summary, LOAD_SUMMARY_SCHEMA)

@@ -18,40 +18,50 @@ from vitrine.sources.bronze import exclude_sensitive
 FETCH_SIZE = 50_000
 
 
+#: Concurrent key ranges of one table's read.
+PARTITIONS = 8
+#: Tables whose name in the database differs from their name here.
+DATABASE_NAMES = {"shop_orders": "orders"}
+
+
+def source_table(database_name: str) -> str:
+    """The library's name of a database table."""
+    return {there: here for here, there in DATABASE_NAMES.items()}.get(database_name, database_name)
+
+
 def key_column(table: str) -> str:
     """The numeric key used to split a table's read: its first column."""
-    return SOURCE_SCHEMAS[table].fields[0].name
+    return SOURCE_SCHEMAS[source_table(table)].fields[0].name
+
+
+def read_options(url: str, table: str, schema: str, fetch_size: int, properties: dict[str, str]) -> dict[str, str]:
+    """Spark's JDBC options for a whole table under its database name."""
+    name = DATABASE_NAMES.get(table, table)
+    return {"url": url, "dbtable": f"{schema}.{name}" if schema else name, "fetchsize": str(fetch_size), **properties}
+
+
+def split_options(table: str, bounds: tuple[int | None, int | None], partitions: int) -> dict[str, str]:
+    """Options that split a read into key ranges; none for an empty table or a single key."""
+    low, high = bounds
+    if partitions < 2 or low is None or high is None or high <= low:
+        return {}
+    return {"partitionColumn": key_column(table), "lowerBound": str(low), "upperBound": str(high),
+            "numPartitions": str(partitions)}
 
 
 def extract_jdbc(spark: SparkSession, url: str, tables: Iterable[str], schema: str = "public",
-                 fetch_size: int = FETCH_SIZE, partitions: int = 1,
+                 fetch_size: int = FETCH_SIZE, partitions: int = PARTITIONS,
                  properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """One DataFrame per table of the allow-list, credentials excluded.
+    """One DataFrame per table of the allow-list, credentials excluded, for ``bronze.load_frames``.
 
-    With ``partitions > 1`` the key's bounds are read first and the table is
-    split into that many key ranges; the bounds only shape the split, every
-    row is still read.
+    The key's bounds are read first and the table is split into that many key
+    ranges; the bounds only shape the split, every row is still read.
     """
-    props = dict(properties or {})
     out = {}
-    for table in tables:
-        qualified = f"{schema}.{table}" if schema else table
-        reader = spark.read.format("jdbc").option("url", url).option("dbtable", qualified)
-        reader = reader.option("fetchsize", str(fetch_size))
-        for k, v in props.items():
-            reader = reader.option(k, v)
-        if partitions > 1 and table in SOURCE_SCHEMAS:
-            key = key_column(table)
-            bounds_reader = spark.read.format("jdbc").option("url", url).option("dbtable", qualified)
-            for k, v in props.items():
-                bounds_reader = bounds_reader.option(k, v)
-            lo, hi = bounds_reader.load().agg(F.min(key), F.max(key)).first()
-            if lo is not None and hi is not None and hi > lo:
-                reader = (
-                    reader.option("partitionColumn", key)
-                    .option("lowerBound", str(lo))
-                    .option("upperBound", str(hi))
-                    .option("numPartitions", str(partitions))
-                )
-        out[table] = exclude_sensitive(reader.load(), table)
+    for table in map(source_table, tables):
+        options = read_options(url, table, schema, fetch_size, properties or {})
+        key = key_column(table)
+        bounds = spark.read.format("jdbc").options(**options).load().agg(F.min(key), F.max(key)).first()
+        split = split_options(table, tuple(bounds), partitions)
+        out[table] = exclude_sensitive(spark.read.format("jdbc").options(**options, **split).load(), table)
     return out

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.sources.tables import is_missing_path
+
 from vitrine.schemas import SOURCE_SCHEMAS, landing_schema
 
 PARTITION = "dt"
@@ -75,7 +77,9 @@ def read_snapshot(spark: SparkSession, root: str, table: str,
             .option("basePath", f"{root.rstrip('/')}/{table}")
             .parquet(f"{root.rstrip('/')}/{table}/{PARTITION}=*")
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         # No day of this table has been written yet.
         df = spark.createDataFrame([], schema)
     return df.where((F.col(PARTITION) >= start) & (F.col(PARTITION) <= end))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vitrine.sources.tables import is_missing_path
+
 
 class ContractError(ValueError):
     """A DataFrame's columns differ from the declared contract."""
@@ -77,5 +79,7 @@ def stored_rows(spark: SparkSession, target: str) -> int:
 
     try:
         return spark.read.parquet(target).count()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return 0

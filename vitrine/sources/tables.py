@@ -36,11 +36,18 @@ def read_tables(spark: SparkSession, folder: str, tables: Sequence[str]) -> dict
     return dict(zip(tables, frames))
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing is stored at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def table_exists(spark: SparkSession, folder: str, table: str) -> bool:
     """Whether ``folder`` holds the table.  Only file metadata is touched."""
     try:
         spark.read.parquet(table_path(folder, table)).schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return False
     return True
 
@@ -54,20 +61,20 @@ def present_tables(spark: SparkSession, folder: str) -> list[str]:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's intermediate and scratch tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; when the session has none,
-    a folder inside the SQL warehouse is taken and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint`` works as well.  Sessions
-    without a local SparkContext (Spark Connect) use the setting as it is.
+    It is the cluster's ``spark.checkpoint.dir``, else the folder set with
+    ``SparkContext.setCheckpointDir``.  A session with neither is refused: a
+    default folder could be local to one machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_vitrine_checkpoints"
     try:
         context = spark.sparkContext
-    except Exception:
+    except Exception:  # Spark Connect has no local context
         context = None
-    if context is not None and context.getCheckpointDir() is None:
+    if not root:
+        root = context.getCheckpointDir() if context is not None else None
+        if not root:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    elif context is not None and context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.sources.tables import is_missing_path
+
 HISTORY_SCHEMA = T.StructType([
     T.StructField("history_id", T.LongType(), True),
     T.StructField("order_id", T.LongType(), True),
@@ -94,7 +96,9 @@ def run_status_stream(history: DataFrame, output_folder: str, checkpoint_folder:
 def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
