@@ -18,10 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import BooleanType, StringType
 
 from vitrine.llm import text as tx
-from vitrine.llm.bloom import may_match
+from vitrine.llm.bloom import PRUNING_BITS, build, contains
 from vitrine.llm.storage import stored
 
 #: Jaccard similarity as a fraction, so that limits are exact.
@@ -29,8 +29,8 @@ ALIKE, OF = 4, 5
 SIMILARITY = ALIKE / OF
 #: Places in the table of word frequencies, one byte each.
 PLACES = 1 << 24
-_ID_BYTES = 5  # of a word's hash
-_ID_BITS = 8 * _ID_BYTES
+PROBES = 2
+_ID_BITS = 40  # of a word's hash
 
 
 def _line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,6 +71,11 @@ def word_frequencies(texts: DataFrame) -> np.ndarray:
     return ranks
 
 
+def _entries(word: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hash of each line's set of words, whatever their order."""
+    return tx.mix(tx.per_row(tx.mix(word), bounds) + np.diff(bounds).astype(np.uint64))
+
+
 def _describe_lines(frequencies):
     """Rows of lines from (doc_id, row, text) batches; see ``describe_lines``."""
 
@@ -86,35 +91,46 @@ def _describe_lines(frequencies):
             shared = (packed >> np.uint64(_ID_BITS)) & np.uint64(63) > 0
             bounds = np.searchsorted(line, np.arange(len(row) + 1))
             size = np.diff(bounds)
-            scrambled = tx.mix(word)
-            entry = tx.mix(tx.per_row(scrambled, bounds) + size.astype(np.uint64))
-            bit = np.uint64(1) << (scrambled & np.uint64(63))
-            parity = np.bitwise_xor.reduceat(bit, bounds[:-1])
+            bit = np.uint64(1) << (tx.mix(word) & np.uint64(31))
+            parity = np.bitwise_xor.reduceat(bit, bounds[:-1]).astype(np.uint32)
             place = np.arange(len(word)) - bounds[line]
             prefix = size - -(-size * ALIKE // OF) + 1
             chosen = np.flatnonzero((place < prefix[line]) & shared)
             ends = np.searchsorted(chosen, bounds).astype(np.int32)
             firsts = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
                 [pa.array(word[chosen].astype(np.int64)), pa.array(place[chosen].astype(np.int32))], ["word", "place"]))
-            joins = np.diff(ends) > 0
-            ids = np.ascontiguousarray(word.view(np.uint8).reshape(-1, 8)[:, :_ID_BYTES]).tobytes()
-            words = pa.array([ids[_ID_BYTES * a:_ID_BYTES * b] if j else None for a, b, j in zip(bounds[:-1], bounds[1:], joins)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(number.astype(np.int32)),
-                 pa.array(entry.view(np.int64)), pa.array(size.astype(np.int32)), pa.array(parity.view(np.int64)), firsts, words],
-                ["doc_id", "row", "line", "entry", "size", "parity", "firsts", "words"])
+                 pa.array(_entries(word, bounds).view(np.int64)), pa.array(size.astype(np.int32)), pa.array(parity.view(np.int32)), firsts],
+                ["doc_id", "row", "line", "entry", "size", "parity", "firsts"])
 
     return work
 
 
-@F.arrow_udf(IntegerType())
-def _shared_words(a: pa.Array, b: pa.Array) -> pa.Array:
-    def ids(value: pa.BinaryScalar) -> np.ndarray:
-        whole = np.zeros((len(value.as_buffer()) // _ID_BYTES, 8), np.uint8)
-        whole[:, :_ID_BYTES] = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, _ID_BYTES)
-        return whole.view(np.uint64).ravel()
+def _entry_words(known):
+    """Rows (entry, words) of (text) batches, for lines whose entry may be in the filter ``known``."""
+
+    def work(batches):
+        for _, column in tx.text_blocks(batches, 0):
+            row, _, line, word = _line_words(column)
+            bounds = np.searchsorted(line, np.arange(len(row) + 1))
+            entry = _entries(word, bounds).view(np.int64)
+            chosen = np.flatnonzero(contains(known.value, entry, PROBES))
+            words = pa.array([word[bounds[k]:bounds[k + 1]].tobytes() for k in chosen], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(entry[chosen]), words], ["entry", "words"])
 
-    return pa.array([len(np.intersect1d(ids(x), ids(y), assume_unique=True)) for x, y in zip(a, b)], pa.int32())
+    return work
+
+
+@F.arrow_udf(BooleanType())
+def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Whether two sets of words have a Jaccard similarity of at least SIMILARITY."""
+    out = []
+    for x, y in zip(a, b):
+        x, y = (np.frombuffer(value.as_buffer(), np.uint64) for value in (x, y))
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        out.append(shared * (ALIKE + OF) >= (len(x) + len(y)) * ALIKE)
+    return pa.array(out, pa.bool_())
 
 
 def describe_lines(documents: DataFrame) -> DataFrame:
@@ -122,23 +138,22 @@ def describe_lines(documents: DataFrame) -> DataFrame:
 
     ``row`` names the document (a hash of id and text), ``entry`` the set of
     words; ``firsts`` are those of its first words that other lines may have,
-    ``parity`` a 64-bit digest in which sets of few differences differ in few bits.
+    ``parity`` a 32-bit digest in which sets of few differences differ in few bits.
     """
     rows = documents.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     frequencies = documents.sparkSession.sparkContext.broadcast(word_frequencies(rows.select("text")))
     return stored(rows.mapInArrow(_describe_lines(frequencies), (
-        "doc_id long, row long, line int, entry long, size int, parity long, "
-        "firsts array<struct<word: long, place: int>>, words binary")), "lines")
+        "doc_id long, row long, line int, entry long, size int, parity int, "
+        "firsts array<struct<word: long, place: int>>")), "lines")
 
 
-def matching_entries(lines: DataFrame) -> DataFrame:
+def matching_entries(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of different word sets with a Jaccard similarity of at least SIMILARITY."""
-    entries = lines.where("words is not null")
-    keys = (entries.select("entry", "size", "parity", F.explode("firsts").alias("first"))
-            .select("entry", "size", "parity", "first.word", "first.place").distinct())
-    keys = stored(keys, "prefixes")
+    # Both sides of the join, and the step that drops copies, share one shuffle by word.
+    keys = (lines.select("entry", "size", "parity", F.explode("firsts").alias("first"))
+            .select("entry", "size", "parity", "first.word", "first.place").repartition("word").distinct())
     a, b = keys.alias("a"), keys.alias("b")
-    # The sets share at least need = ALIKE / (ALIKE + OF) of their sizes' sum, and so differ in the rest.
+    # The sets share at least ALIKE / (ALIKE + OF) of their sizes' sum, and so differ in the rest at most.
     both = F.col("a.size") + F.col("b.size")
     left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     pairs = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.entry") < F.col("b.entry"))
@@ -147,12 +162,13 @@ def matching_entries(lines: DataFrame) -> DataFrame:
                     & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) * (ALIKE + OF) <= both * (OF - ALIKE)))
              .select(F.col("a.entry").alias("a"), F.col("b.entry").alias("b")).distinct())
     pairs = stored(pairs, "candidates")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("entry")).distinct()
-    words = entries.where(may_match(paired, F.col("entry"))).select("entry", "size", "words").dropDuplicates(["entry"])
-    side = lambda name: words.select(F.col("entry").alias(name), F.col("size").alias(f"size_{name}"), F.col("words").alias(f"words_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .withColumn("shared", _shared_words("words_a", "words_b"))
-            .where(F.col("shared") * (ALIKE + OF) >= (F.col("size_a") + F.col("size_b")) * ALIKE).select("a", "b"))
+    known = documents.sparkSession.sparkContext.broadcast(
+        build(pairs.select(F.explode(F.array("a", "b"))), PRUNING_BITS, PROBES))
+    words = (documents.where("text is not null").select("text").mapInArrow(_entry_words(known), "entry long, words binary")
+             .dropDuplicates(["entry"]))
+    words = stored(words, "words")
+    side = lambda name: words.select(F.col("entry").alias(name), F.col("words").alias(f"words_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_alike("words_a", "words_b")).select("a", "b")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -165,7 +181,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = describe_lines(documents)
     at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "line")
     entries = stored(lines.groupBy("entry").agg(F.min(at).alias("first"), F.max(at).alias("last")), "entries")
-    pairs = stored(matching_entries(lines), "matches")
+    pairs = stored(matching_entries(documents, lines), "matches")
     linked = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     others = (linked.join(entries, F.col("b") == F.col("entry"))
               .groupBy("a").agg(F.min("first").alias("other"), F.count("*").alias("links")))
