@@ -91,8 +91,8 @@ def _describe_lines(frequencies):
             shared = (packed >> np.uint64(_ID_BITS)) & np.uint64(63) > 0
             bounds = np.searchsorted(line, np.arange(len(row) + 1))
             size = np.diff(bounds)
-            bit = np.uint64(1) << (tx.mix(word) & np.uint64(31))
-            parity = np.bitwise_xor.reduceat(bit, bounds[:-1]).astype(np.uint32)
+            bit = np.uint64(1) << (tx.mix(word) & np.uint64(63))
+            parity = np.bitwise_xor.reduceat(bit, bounds[:-1])
             place = np.arange(len(word)) - bounds[line]
             prefix = size - -(-size * ALIKE // OF) + 1
             chosen = np.flatnonzero((place < prefix[line]) & shared)
@@ -101,7 +101,7 @@ def _describe_lines(frequencies):
                 [pa.array(word[chosen].astype(np.int64)), pa.array(place[chosen].astype(np.int32))], ["word", "place"]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(number.astype(np.int32)),
-                 pa.array(_entries(word, bounds).view(np.int64)), pa.array(size.astype(np.int32)), pa.array(parity.view(np.int32)), firsts],
+                 pa.array(_entries(word, bounds).view(np.int64)), pa.array(size.astype(np.int32)), pa.array(parity.view(np.int64)), firsts],
                 ["doc_id", "row", "line", "entry", "size", "parity", "firsts"])
 
     return work
@@ -138,12 +138,12 @@ def describe_lines(documents: DataFrame) -> DataFrame:
 
     ``row`` names the document (a hash of id and text), ``entry`` the set of
     words; ``firsts`` are those of its first words that other lines may have,
-    ``parity`` a 32-bit digest in which sets of few differences differ in few bits.
+    ``parity`` a 64-bit digest in which sets of few differences differ in few bits.
     """
     rows = documents.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     frequencies = documents.sparkSession.sparkContext.broadcast(word_frequencies(rows.select("text")))
     return stored(rows.mapInArrow(_describe_lines(frequencies), (
-        "doc_id long, row long, line int, entry long, size int, parity int, "
+        "doc_id long, row long, line int, entry long, size int, parity long, "
         "firsts array<struct<word: long, place: int>>")), "lines")
 
 
