@@ -143,6 +143,20 @@ def test_url_rules_and_lists(spark):
     assert (found[1].host, found[1].path) == ("x.net", "/b") and found[5].host == "" == found[6].path
 
 
+def test_url_lists_end_on_many_different_keys(spark, monkeypatch):
+    build, levels = url_filter.build, []
+
+    def counted(*args):
+        levels.append(args)
+        assert len(levels) < 40, "the cascade does not end"
+        return build(*args)
+
+    monkeypatch.setattr(url_filter, "build", counted)
+    pages = spark.range(300_000).selectExpr("id as page_id", "concat('http://h', id, if(id % 1000 = 0, '.net', '.com'), '/a') as url")
+    found = url_filter.judge_urls(pages).groupBy("verdict").count().collect()
+    assert {r.verdict: r["count"] for r in found} == {"allow": 299_700, "block": 300}
+
+
 def test_held_out_languages_and_toxicity(spark):
     # Made-up languages of distinct letters; toxic texts hold a made-up insult.
     choose = random.Random(2)

@@ -2,7 +2,8 @@
 
 The first filter holds the listed keys.  The keys of the corpus that it passes by
 mistake go into a second one, the listed keys that this one passes into a third,
-and so on until no mistake is left.  For every key of the corpus the cascade then
+and so on until no mistake is left.  Each filter places keys in its own way, so two
+keys that one filter confuses are told apart by a later one.  For every key of the corpus the cascade then
 answers as exactly as a join would, in a few bits for each listed key.
 """
 
@@ -30,17 +31,17 @@ def members(levels: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
     """Whether keys are listed: the first filter that lacks a key decides."""
     listed, open_ = np.zeros(len(hashes), bool), np.ones(len(hashes), bool)
     for k, level in enumerate(levels):
-        passed = open_ & contains(level, hashes, PROBES)
+        passed = open_ & contains(level, hashes, PROBES, k)
         listed[open_ & ~passed] = k % 2 == 1
         open_ = passed
     listed[open_] = len(levels) % 2 == 1
     return listed
 
 
-def _passes(level):
+def _passes(words, level: int):
     @F.arrow_udf(BooleanType())
     def passes(key: pa.Array) -> pa.Array:
-        return pa.array(contains(level.value, key.to_numpy(zero_copy_only=False), PROBES))
+        return pa.array(contains(words.value, key.to_numpy(zero_copy_only=False), PROBES, level))
 
     return passes
 
@@ -61,8 +62,9 @@ def build_cascade(keys: DataFrame) -> list[np.ndarray]:
     wanted, others = keys.where("listed").select("key"), keys.where("not listed").select("key")
     while n := wanted.count():
         bits = 64 * -(-max(n * BITS_PER_KEY, 1024) // 64)
-        levels.append(build(wanted, bits, PROBES))
-        passes = _passes(keys.sparkSession.sparkContext.broadcast(levels[-1]))
+        level = len(levels)
+        levels.append(build(wanted, bits, PROBES, level))
+        passes = _passes(keys.sparkSession.sparkContext.broadcast(levels[-1]), level)
         wanted, others = stored(others.where(passes("key")), "cascade"), wanted
     return levels
 
