@@ -22,7 +22,8 @@ from vitrine.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity score under one half; the model learns from all labels."""
     model = fit(docs, read_table(spark, folder, "labels"))
-    return docs.where(toxicity(model, F.col("text")) < 0.5)
+    toxic = toxicity(model, docs).where("score >= 0.5").select("node").distinct()
+    return docs.join(stored(toxic, "toxic"), F.xxhash64("text") == F.col("node"), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -176,6 +176,30 @@ def test_held_out_languages_and_toxicity(spark):
     assert held and sum(p == t for p, t in held) >= 0.95 * len(held)
 
 
+def made_up_classes(spark, toxic, ordinary):
+    """Documents and labels of made-up texts, toxic ones first."""
+    rows = [(k, text, int(k < len(toxic))) for k, text in enumerate([*toxic, *ordinary])]
+    documents = spark.createDataFrame(rows, SCHEMA + ", toxic int")
+    return documents, documents.select("doc_id", "toxic")
+
+
+def test_rare_toxic_words_count_in_large_corpora(spark, monkeypatch):
+    # A made-up insult in few of many long texts: under one word in 100,000 of its class has it.
+    choose, vocabulary = random.Random(4), prose(9, 3000)
+    text = lambda n: " ".join(choose.choices(vocabulary, k=n))
+    toxic = [text(20_000) + (f" grumblewort {text(1)}" if k < 6 else "") for k in range(40)]
+    documents, labels = made_up_classes(spark, toxic, [text(20_000) for _ in range(40)])
+    probes = spark.createDataFrame([(0, "you grumblewort"), (1, "you there")], SCHEMA)
+    scores = []
+    for common in (toxicity.COMMON, 500):  # all weights in memory, then most of them joined
+        monkeypatch.setattr(toxicity, "COMMON", common)
+        model = toxicity.fit(documents, labels)
+        assert (model.others is None) == (common > 500)
+        scores.append({r.doc_id: r.ratio for r in toxicity.log_ratios(model, probes, "doc_id").collect()})
+    assert scores[0][0] > scores[0][1] + 0.05
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_odd_and_empty_tables_have_defined_results(spark, odd):
     labels = spark.createDataFrame([(2, 1), (None, 0), (4, None), (5, 0)], "doc_id long, toxic int")
     benchmark = spark.createDataFrame([(None, None), (1, ""), (2, "two words")], "item_id long, text string")
