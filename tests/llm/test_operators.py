@@ -200,6 +200,17 @@ def test_rare_toxic_words_count_in_large_corpora(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_toxic_phrases_of_harmless_words_are_learnt_but_copies_are_not(spark):
+    # Made-up texts of the same words; toxic ones hold a phrase, and one toxic text is often copied.
+    phrase, vocabulary = "go boil your head", prose(9, 100)
+    texts = [" ".join(random.Random(k).choices([*vocabulary, *phrase.split() * 5], k=60)) for k in range(200)]
+    toxic = [f"{text} {phrase}" for text in texts[:100]] + [f"{vocabulary[0]} {vocabulary[1]}"] * 60
+    documents, labels = made_up_classes(spark, toxic, texts[100:])
+    probes = spark.createDataFrame([(0, phrase), (1, "head your boil go"), (2, toxic[-1])], SCHEMA)
+    ratio = {r.doc_id: r.ratio for r in toxicity.log_ratios(toxicity.fit(documents, labels), probes, "doc_id").collect()}
+    assert ratio[0] > 0.1 > max(ratio[1], ratio[2]), ratio
+
+
 def test_odd_and_empty_tables_have_defined_results(spark, odd):
     labels = spark.createDataFrame([(2, 1), (None, 0), (4, None), (5, 0)], "doc_id long, toxic int")
     benchmark = spark.createDataFrame([(None, None), (1, ""), (2, "two words")], "item_id long, text string")
