@@ -43,6 +43,13 @@ def test_line_join_equals_brute_force(spark):
         assert r.text == "\n".join(t for n, t in enumerate(texts[r.doc_id].split("\n")) if (r.doc_id, n) not in expected)
 
 
+def test_lines_of_a_very_long_text_are_compared(spark):
+    lines = [f"w{k} x{k} common" for k in range(300_000)]
+    lines[290_000:290_010] = lines[270_000:270_010]
+    found = line_dedup.repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], SCHEMA)).where("removed")
+    assert sorted(r.line for r in found.collect()) == list(range(290_000, 290_010))
+
+
 def test_near_copies_share_a_class(spark):
     rows = [(k, " ".join(prose(k))) for k in range(30)]
     for k in range(30, 60):  # every copy has a few words changed

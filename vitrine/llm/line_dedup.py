@@ -33,6 +33,21 @@ PROBES = 2
 _ID_BITS = 40  # of a word's hash
 
 
+def _sorted_in_lines(line: np.ndarray, values: np.ndarray, bits: int) -> np.ndarray:
+    """``values`` of so many bits in order within their line; ``line`` ascends.
+
+    Line and value are sorted as one number.  A text with more lines than the
+    other bits can tell apart is sorted in runs of lines.
+    """
+    if not len(line):
+        return values
+    lines = 1 << (64 - bits)
+    packed = ((line.astype(np.uint64) & np.uint64(lines - 1)) << np.uint64(bits)) | values
+    for run in np.split(packed, np.searchsorted(line, np.arange(lines, int(line[-1]) + 1, lines))):
+        run.sort()
+    return packed & np.uint64((1 << bits) - 1)
+
+
 def _line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of each line: (text, line within it) per line and (line, word id) per word."""
     column = pc.utf8_lower(column)
@@ -40,12 +55,14 @@ def _line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     found, breaks = tx.words(column, lower=False), np.flatnonzero(data == 10)
     before = np.searchsorted(breaks, found.start)  # line breaks before each word
     line = before + found.row  # each text starts a line of its own
-    keys = np.unique((line.astype(np.uint64) << np.uint64(_ID_BITS)) | (found.hash >> np.uint64(64 - _ID_BITS)))
-    line = (keys >> np.uint64(_ID_BITS)).astype(np.int64)
+    word = _sorted_in_lines(line, found.hash >> np.uint64(64 - _ID_BITS), _ID_BITS)
+    new = np.ones(len(word), bool)
+    new[1:] = (word[1:] != word[:-1]) | (line[1:] != line[:-1])
+    line, word = line[new], word[new]
     starts = np.searchsorted(breaks, offsets[:-1]) + np.arange(len(column))  # first line of each text
     used = np.unique(line)
     row = np.searchsorted(starts, used, side="right") - 1
-    return row, used - starts[row], np.searchsorted(used, line), keys & np.uint64((1 << _ID_BITS) - 1)
+    return row, used - starts[row], np.searchsorted(used, line), word
 
 
 def _place(word: np.ndarray) -> np.ndarray:
@@ -85,10 +102,9 @@ def _describe_lines(frequencies):
             if not len(row):
                 continue
             rank = frequencies.value[_place(word)].astype(np.uint64)
-            # Sort each line's words by rank, then id, as one number: 18 + 6 + 40 bits.
-            packed = np.sort((line.astype(np.uint64) << np.uint64(_ID_BITS + 6)) | (rank << np.uint64(_ID_BITS)) | word)
+            packed = _sorted_in_lines(line, (rank << np.uint64(_ID_BITS)) | word, _ID_BITS + 6)  # by rank, then id
             word = packed & np.uint64((1 << _ID_BITS) - 1)
-            shared = (packed >> np.uint64(_ID_BITS)) & np.uint64(63) > 0
+            shared = packed >> np.uint64(_ID_BITS) > 0
             bounds = np.searchsorted(line, np.arange(len(row) + 1))
             size = np.diff(bounds)
             bit = np.uint64(1) << (tx.mix(word) & np.uint64(63))
