@@ -64,6 +64,19 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(30))
 
 
+def test_copies_are_found_among_texts_that_share_a_passage(spark):
+    passage, rows = prose(7, 156), []
+    for k in range(200):
+        words = passage + prose(1000 + k, 44)
+        rows.append((k, " ".join(words)))
+        for at in random.Random(k).sample(range(200), 16):
+            words[at] = f"changed{k}"
+        rows.append((1000 + k, " ".join(words)))
+    classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sum(classes[k] == classes[1000 + k] for k in range(200)) >= 199
+    assert len(set(classes.values())) >= 199
+
+
 def test_banded_similarity_counts_common_words():
     import numpy as np
 
