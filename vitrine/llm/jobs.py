@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.llm import (
-    decontamination, language, line_dedup, line_rules, near_duplicates, packing, quality_model, toxicity, url_filter,
+    decontamination, language, line_dedup, line_rules, near_duplicates, packing, quality_model, sharding, toxicity, url_filter,
 )
 from vitrine.sources.tables import read_table
 
@@ -53,3 +53,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document."""
+    return sharding.shard(read_table(spark, folder, "documents"))
