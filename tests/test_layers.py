@@ -8,8 +8,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import write_tables
-from vitrine.plans import layers, suite
+from tests.builders import table, write_tables
+from vitrine.operators.silver import SILVER_BY_SOURCE
+from vitrine.plans import jobs, layers, suite
 from vitrine.plans.models import silver_views
 from vitrine.schemas import CORE_SOURCE_TABLES
 from vitrine.sources.tables import new_run_folder, present_tables
@@ -188,3 +189,40 @@ def test_failed_silver_and_gold_signal_too(spark, root):
         src = write_tables(spark, f"{root}/{layer}", shop)
         with pytest.raises(layers.LayerFailed, match=layer):
             layers.refresh(spark, src, f"{root}/{layer}-out", raise_on_failure=True)
+
+
+def test_refresh_from_extracted_tables(spark, root):
+    """Tables as an extraction returns them need no source folder."""
+    extracted = {name: table(spark, name, rows) for name, rows in _clean_shop().items()}
+    report = layers.refresh(spark, extracted, f"{root}/out", raise_on_failure=True)
+    assert {r.layer for r in report.collect()} == {"bronze", "silver", "gold"}
+    assert "password_hash" not in spark.read.parquet(f"{layers.stored_bronze(spark, f'{root}/out/bronze')}/users.parquet").columns
+    assert layers.read_gold(spark, f"{root}/out/gold")["fct_orders"].count() == 1
+
+
+def test_reports_of_the_layer_jobs_are_complete(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    gold = jobs.gold_build(spark, folder).collect()
+    assert len(gold) == 59
+    assert {"check_composite_unique", "audit_pii_columns"} <= {r.check_name for r in gold}
+    silver = jobs.silver_build(spark, folder).collect()
+    assert {r.table_name for r in silver} == {SILVER_BY_SOURCE[t] for t in CORE_SOURCE_TABLES}
+    loaded = jobs.bronze_load_job(spark, folder).collect()
+    assert sorted(r.table_name for r in loaded) == sorted(CORE_SOURCE_TABLES)
+
+
+def test_single_layers_signal_violations(spark, root):
+    shop = _clean_shop()
+    shop["payments"][0]["amount"] = "-1.00"
+    src = write_tables(spark, f"{root}/src", shop)
+    with pytest.raises(layers.LayerFailed, match="silver.check_payment_nonnegative"):
+        layers.silver_build(spark, src, raise_on_failure=True)
+    with pytest.raises(layers.LayerFailed, match="gold.reconcile_captured_revenue|gold"):
+        shop["shop_orders"][0]["grand_total"] = "1.00"
+        layers.gold_build(spark, silver_views(spark, write_tables(spark, f"{root}/src2", shop)), f"{root}/gold", raise_on_failure=True)
+    assert layers.published_run(spark, f"{root}/gold") is None
+
+
+def test_checks_name_missing_parents():
+    with pytest.raises(ValueError, match="stg_carts"):
+        suite.silver_checks(["stg_cart_items", "stg_product_variants", "stg_products", "stg_categories"])

@@ -127,12 +127,26 @@ def test_silver_from_one_landing_day(spark, folder, data_dir):
     assert products.where("search IS NOT NULL").isEmpty()
 
 
-def test_database_reads_are_mapped_and_split():
-    from vitrine.sources.jdbc import key_column, read_options, source_table, split_options
+def test_database_reads_are_mapped():
+    from vitrine.sources.jdbc import key_column, read_options, source_table
 
     assert source_table("orders") == "shop_orders" and key_column("orders") == "order_id"
     options = read_options("jdbc:made-up", "shop_orders", "public", 10, {"user": "reader"})
     assert options == {"url": "jdbc:made-up", "dbtable": "public.orders", "fetchsize": "10", "user": "reader"}
-    assert split_options("shop_orders", (1, 9), 4) == {
-        "partitionColumn": "order_id", "lowerBound": "1", "upperBound": "9", "numPartitions": "4"}
-    assert split_options("shop_orders", (None, None), 4) == {} == split_options("shop_orders", (3, 3), 4)
+
+
+def test_database_cuts_skewed_keys_into_even_ranges():
+    import duckdb
+
+    from vitrine.sources.jdbc import bounds_query, key_ranges
+
+    assert bounds_query("public.orders", "order_id", 4).endswith("FROM public.orders TABLESAMPLE SYSTEM (1)")
+    with duckdb.connect() as con:
+        # Most keys are crowded at the low end; one is far out and one is missing.
+        con.execute("CREATE TABLE t AS SELECT CASE WHEN i < 7000 THEN i ELSE i * 100000 END AS k FROM range(8000) r(i) UNION ALL SELECT NULL")
+        ranges = key_ranges("k", [b for b, in con.execute(bounds_query("t", "k", 8, None)).fetchall()])
+        sizes = [con.execute(f"SELECT count(*) FROM t WHERE {r}").fetchone()[0] for r in ranges]
+        con.execute("DELETE FROM t")
+        none = con.execute(bounds_query("t", "k", 8, None)).fetchall()
+    assert len(sizes) == 8 and sum(sizes) == 8001 and max(sizes) <= 1002
+    assert key_ranges("k", [b for b, in none]) == ["1 = 1"]

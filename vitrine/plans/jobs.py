@@ -24,6 +24,7 @@ from vitrine.operators.categories import category_ancestry, category_revenue_rol
 from vitrine.operators.privacy import audit_pii_columns, relation_columns
 from vitrine.plans import layers, suite
 from vitrine.plans.models import line_facts, order_facts, silver_subset, silver_views, store_order_facts
+from vitrine.schemas import CORE_SOURCE_TABLES
 from vitrine.sources import landing
 from vitrine.sources.bronze import bronze_load
 from vitrine.sources.tables import new_run_folder, present_tables, read_table, read_tables, table_path
@@ -254,7 +255,7 @@ def reconcile_captured_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_currencies(spark: SparkSession, folder: str) -> DataFrame:
-    orders, items = order_facts(spark, folder)
+    orders, items = line_facts(spark, folder)
     return X.check_currencies(orders, items, _stg(spark, folder, "stg_payments"))
 
 
@@ -280,7 +281,7 @@ def audit_pii(spark: SparkSession, folder: str) -> DataFrame:
 # Source audit and ad-hoc queries.
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return A.table_row_counts(read_tables(spark, folder, present_tables(spark, folder)))
+    return A.table_row_counts(read_tables(spark, folder, CORE_SOURCE_TABLES))
 
 
 def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,9 +367,9 @@ def order_status_latest(spark: SparkSession, folder: str) -> DataFrame:
 # Layer jobs that write.
 
 def bronze_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every source table of ``folder`` into a fresh Bronze folder; the load summary."""
+    """Load the core source tables of ``folder`` into a fresh Bronze folder; the load summary."""
     bronze = f"{new_run_folder(spark, 'bronze_load')}/bronze"
-    return bronze_load(spark, folder, bronze, present_tables(spark, folder))
+    return bronze_load(spark, folder, bronze, CORE_SOURCE_TABLES)
 
 
 def landing_snapshot_write(spark: SparkSession, folder: str,
@@ -395,23 +396,23 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     A raw extract serves as Bronze: Bronze is its exact copy, and no Silver
     view selects the credential column.
     """
-    return layers.silver_build(spark, folder)[1]
+    return layers.silver_build(spark, folder, CORE_SOURCE_TABLES)[1]
 
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and publish Gold from the Silver views over ``folder``; the Gold report."""
-    views = silver_views(spark, folder, publish=True)
+    views = silver_views(spark, folder, CORE_SOURCE_TABLES, publish=True)
     return layers.gold_build(spark, views, f"{new_run_folder(spark, 'gold_build')}/gold")
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the gated Bronze, Silver and Gold refresh into a fresh root; the layer reports."""
-    return layers.daily_refresh(spark, folder, new_run_folder(spark, "refresh"))
+    return layers.daily_refresh(spark, folder, new_run_folder(spark, "refresh"), CORE_SOURCE_TABLES)
 
 
 def rerun_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Build Gold twice from the same Silver and report any difference."""
-    views = silver_views(spark, folder)
+    views = silver_views(spark, folder, CORE_SOURCE_TABLES)
     return layers.rerun_consistency(spark, views, new_run_folder(spark, "rerun"))
 
 

@@ -28,10 +28,13 @@ from vitrine.operators import gold as G
 from vitrine.plans import suite
 from vitrine.plans.models import silver_views
 from vitrine.schemas import GOLD_CONTRACTS, GOLD_TABLES
-from vitrine.sources.bronze import bronze_load
+from vitrine.sources.bronze import bronze_load, load_frames
 from vitrine.sources.publish import publish_table
 from vitrine.sources.tables import is_missing_path, present_tables, read_table, read_tables, table_path
 
+#: A table folder, or tables by name.
+Source = str | Mapping[str, DataFrame]
+
 PUBLICATIONS = "_published"
 PUBLICATION_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
@@ -60,17 +63,25 @@ def bronze_report(spark: SparkSession, bronze_folder: str, tables: Sequence[str]
     )
 
 
-def silver_build(spark: SparkSession, bronze_folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
+def _signalled(report: DataFrame, raise_on_failure: bool) -> DataFrame:
+    if raise_on_failure and not suite.passed(report):
+        raise LayerFailed(report)
+    return report
+
+
+def silver_build(spark: SparkSession, bronze_folder: str, tables: Sequence[str] | None = None,
+                 raise_on_failure: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """Publish one Silver view per Bronze table and run every declared Silver check.
 
     Returns the views and the report (one row per check); the layer passes
-    when every check reports zero violations.
+    when every check reports zero violations.  ``tables`` defaults to all tables
+    in the folder.  With ``raise_on_failure`` a violation raises ``LayerFailed``.
     """
-    views = silver_views(spark, bronze_folder, publish=True)
+    views = silver_views(spark, bronze_folder, tables, publish=True)
     report = suite.collect_report(
         spark, suite.count_violations(spark, suite.silver_checks(list(views)), views)
     )
-    return views, report
+    return views, _signalled(report, raise_on_failure)
 
 
 def _run_folder(layer_root: str, run_id: str) -> str:
@@ -86,11 +97,20 @@ def _publish_run(spark: SparkSession, layer_root: str, run_id: str) -> None:
     marker.coalesce(1).write.mode("append").json(f"{layer_root.rstrip('/')}/{PUBLICATIONS}")
 
 
-def bronze_build(spark: SparkSession, source_folder: str, bronze_root: str) -> DataFrame:
-    """Load Bronze into a new run and publish it if its checks pass; the report."""
-    run_id, tables = _new_run_id(), present_tables(spark, source_folder)
+def bronze_build(spark: SparkSession, source: Source, bronze_root: str, tables: Sequence[str] | None = None) -> DataFrame:
+    """Load Bronze into a new run and publish it if its checks pass; the report.
+
+    ``source`` is a table folder or the tables themselves by name, as
+    ``extract_jdbc`` returns them.  ``tables`` defaults to all that it holds.
+    """
+    run_id = _new_run_id()
     folder = _run_folder(bronze_root, run_id)
-    bronze_load(spark, source_folder, folder, tables)
+    if isinstance(source, str):
+        tables = list(tables or present_tables(spark, source))
+        bronze_load(spark, source, folder, tables)
+    else:
+        tables = list(tables or source)
+        load_frames(spark, {t: source[t] for t in tables}, folder)
     report = bronze_report(spark, folder, tables)
     if suite.passed(report):
         _publish_run(spark, bronze_root, run_id)
@@ -130,8 +150,12 @@ def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], run_folder:
     return read_tables(spark, run_folder, GOLD_TABLES)
 
 
-def gold_build(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root: str) -> DataFrame:
-    """Build, check and (only if every check passes) publish the Gold layer."""
+def gold_build(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root: str,
+               raise_on_failure: bool = False) -> DataFrame:
+    """Build, check and (only if every check passes) publish the Gold layer.
+
+    With ``raise_on_failure`` a violation raises ``LayerFailed`` after the checks.
+    """
     run_id = _new_run_id()
     run_folder = _run_folder(gold_root, run_id)
     tables = write_gold(spark, silver, run_folder)
@@ -143,7 +167,7 @@ def gold_build(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root:
     )
     if suite.passed(report):
         _publish_run(spark, gold_root, run_id)
-    return report
+    return _signalled(report, raise_on_failure)
 
 
 def published_run(spark: SparkSession, layer_root: str) -> str | None:
@@ -166,13 +190,13 @@ def read_gold(spark: SparkSession, gold_root: str) -> dict[str, DataFrame] | Non
     return read_tables(spark, _run_folder(gold_root, run_id), GOLD_TABLES)
 
 
-def daily_refresh(spark: SparkSession, source_folder: str, root: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, source: Source, root: str, tables: Sequence[str] | None = None) -> DataFrame:
     """Bronze load, Silver views and checks, then Gold build and checks.
 
     Stops at the first layer whose checks fail.  Returns the union of the
     reports of the layers that ran.
     """
-    reports = [bronze_build(spark, source_folder, f"{root.rstrip('/')}/bronze")]
+    reports = [bronze_build(spark, source, f"{root.rstrip('/')}/bronze", tables)]
     if suite.passed(reports[-1]):
         reports += _from_silver(spark, root)
     return _union(spark, reports)
@@ -203,28 +227,26 @@ def resume_refresh(spark: SparkSession, root: str, layer: str) -> DataFrame:
 LAYERS = ("bronze", "silver", "gold")
 
 
-def refresh(spark: SparkSession, source_folder: str | None, root: str,
+def refresh(spark: SparkSession, source: Source | None, root: str,
             layers: Sequence[str] = LAYERS, raise_on_failure: bool = False) -> DataFrame:
     """Build the given layers in order, gating each on its checks.
 
     ``("bronze", "silver", "gold")`` is the full daily refresh; a suffix
     such as ``("silver", "gold")`` or ``("gold",)`` rebuilds from the stored
-    earlier layer without reading the sources (``source_folder`` may then be
-    None).  Empty sources are valid and give empty layers.  A scheduler sets
+    earlier layer without reading the sources (``source`` may then be
+    None).  ``source`` is a table folder or extracted tables by name.  Empty sources are valid and give empty layers.  A scheduler sets
     ``raise_on_failure`` to get ``LayerFailed`` when a check finds violations.
     """
     wanted = tuple(layers)
     if wanted not in (LAYERS, LAYERS[1:], LAYERS[2:]):
         raise ValueError(f"layers must be a suffix of {LAYERS}, got {wanted}")
     if wanted[0] == "bronze":
-        if source_folder is None:
-            raise ValueError("a Bronze load needs the source folder")
-        report = daily_refresh(spark, source_folder, root)
+        if source is None:
+            raise ValueError("a Bronze load needs a source")
+        report = daily_refresh(spark, source, root)
     else:
         report = resume_refresh(spark, root, wanted[0])
-    if raise_on_failure and not suite.passed(report):
-        raise LayerFailed(report)
-    return report
+    return _signalled(report, raise_on_failure)
 
 
 CONSISTENCY_SCHEMA = T.StructType([

@@ -101,8 +101,7 @@ def grain(layer: str, table: str, name: str, columns: Sequence[str]) -> Check:
 
 
 def composite(layer: str, table: str, columns: Sequence[str]) -> Check:
-    return Check(layer, table, f"check_composite_unique:{','.join(columns)}", "composite",
-                 columns=tuple(columns))
+    return Check(layer, table, "check_composite_unique", "composite", columns=tuple(columns))
 
 
 def custom(layer: str, table: str, name: str,
@@ -126,7 +125,10 @@ def bronze_checks(tables: Sequence[str]) -> list[Check]:
 
 
 def silver_checks(views: Sequence[str]) -> list[Check]:
-    """The declared Silver checks of the views that exist."""
+    """The declared Silver checks of the given views.
+
+    A relationship needs its parent view too; ValueError names those that are missing.
+    """
     s = "silver"
     declared: dict[str, list[Check]] = {
         "stg_users": key(s, "stg_users", "user_id"),
@@ -182,13 +184,10 @@ def silver_checks(views: Sequence[str]) -> list[Check]:
            accepted(s, "stg_inventory_movements", "reason", MOVEMENT_REASONS),
            rule(s, "stg_inventory_movements", "check_movement_nonzero")],
     }
-    present = set(views)
-    out = []
-    for view in views:
-        for c in declared.get(view, []):
-            if c.kind == "relationship" and c.parent not in present:
-                continue
-            out.append(c)
+    out = [c for view in views for c in declared.get(view, [])]
+    missing = sorted({c.parent for c in out if c.kind == "relationship"} - set(views))
+    if missing:
+        raise ValueError(f"checks need the views {', '.join(missing)}")
     return out
 
 
@@ -232,13 +231,9 @@ def gold_checks() -> list[Check]:
         custom(g, "fct_orders", "check_currencies",
                lambda r: X.check_currencies(r["fct_orders"], r["fct_order_items"], r["stg_payments"])),
     ]
-    for table in GOLD_CONTRACTS:
-        out.append(custom(
-            g, table, "audit_pii_columns",
-            lambda r, t=table: audit_pii_columns(
-                relation_columns(r[t].sparkSession, {t: r[t]})
-            ),
-        ))
+    # One audit of the columns of all Gold tables.
+    out.append(custom(g, "dim_customer", "audit_pii_columns", lambda r: audit_pii_columns(
+        relation_columns(r["dim_customer"].sparkSession, {t: r[t] for t in GOLD_CONTRACTS}))))
     return out
 
 
