@@ -20,14 +20,15 @@ from vitrine.operators import gold as G
 from vitrine.operators import metrics as M
 from vitrine.operators import reconcile as X
 from vitrine.operators import rules as R
+from vitrine.operators import baskets, catalog, retention, stock
 from vitrine.operators.categories import category_ancestry, category_revenue_rollup
 from vitrine.operators.privacy import audit_pii_columns, relation_columns
-from vitrine.plans import layers, suite
+from vitrine.plans import layers, quarantine, suite
 from vitrine.plans.models import line_facts, order_facts, silver_subset, silver_views, store_order_facts
 from vitrine.schemas import CORE_SOURCE_TABLES
 from vitrine.sources import landing
-from vitrine.sources.bronze import bronze_load
-from vitrine.sources.tables import new_run_folder, present_tables, read_table, read_tables, table_path
+from vitrine.sources.bronze import bronze_load, exclude_sensitive
+from vitrine.sources.tables import keep, new_run_folder, present_tables, read_table, read_tables, table_path
 from vitrine.streaming.status import order_status_latest as stream_order_status
 
 DEFAULT_SEARCH = "widget"
@@ -341,6 +342,34 @@ def search_products(spark: SparkSession, folder: str, query: str = DEFAULT_SEARC
     return A.search_products(read_table(spark, folder, "products"), query)
 
 
+# Stock, baskets and customers.
+
+def stock_outs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which a variant was out of stock by its ledger."""
+    return stock.stock_outs(read_table(spark, folder, "inventory_movements"), keep("stock_outs"))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each pair of products is bought in the same order."""
+    return baskets.bought_together(line_facts(spark, folder)[1], read_table(spark, folder, "product_variants"), keep("baskets"))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Paying customers per monthly cohort and month since."""
+    return retention.customer_retention(order_facts(spark, folder)[0], dim_customer(spark, folder))
+
+
+def data_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, nulls and distinct values of every column of every source table but the credentials."""
+    tables = read_tables(spark, folder, present_tables(spark, folder))
+    return catalog.merged_catalog(union_all([catalog.column_sketches(exclude_sensitive(df, name), name) for name, df in tables.items()]))
+
+
+def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside orders that fail a check, with all that belongs to them; the checks each order fails."""
+    return quarantine.quarantine_orders(spark, folder, new_run_folder(spark, "order_quarantine"))
+
+
 # The category tree.
 
 def category_tree(spark: SparkSession, folder: str) -> DataFrame:

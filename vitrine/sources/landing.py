@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.sources.tables import is_missing_path
-
+from vitrine.operators.changes import row_changes
 from vitrine.schemas import SOURCE_SCHEMAS, landing_schema
+from vitrine.sources.tables import is_missing_path
 
 PARTITION = "dt"
 
@@ -103,3 +103,9 @@ def read_day_as_source(spark: SparkSession, root: str, table: str, day: str) ->
     Each day is a full copy, so a Silver layer is fed exactly one day.
     """
     return restore_source_types(read_snapshot(spark, root, table, day, day), table)
+
+
+def snapshot_changes(spark: SparkSession, root: str, table: str, before: str, after: str) -> DataFrame:
+    """Rows of a landing table added, removed or changed between two days, by its key (the first column)."""
+    days = [read_snapshot(spark, root, table, day, day).drop(PARTITION) for day in (before, after)]
+    return row_changes(*days, key=days[0].columns[0])

@@ -8,7 +8,7 @@ use that layout, so the same reader serves every layer.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +82,17 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never used folder under the work root for one run of a job."""
     return f"{work_root(spark)}/vitrine/{purpose}/{uuid.uuid4().hex}"
+
+
+def keep(purpose: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes a table to a new run folder and reads it back.
+
+    It cuts the lineage: executors that are lost later cost no recomputation, and
+    several readers share one computation.
+    """
+    def store(frame: DataFrame) -> DataFrame:
+        folder = new_run_folder(frame.sparkSession, purpose)
+        frame.write.parquet(folder)
+        return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+    return store
