@@ -20,7 +20,7 @@ from vitrine.operators import gold as G
 from vitrine.operators import metrics as M
 from vitrine.operators import reconcile as X
 from vitrine.operators import rules as R
-from vitrine.operators import baskets, catalog, retention, stock
+from vitrine.operators import baskets, catalog, retention, search_index, stock
 from vitrine.operators.categories import category_ancestry, category_revenue_rollup
 from vitrine.operators.privacy import audit_pii_columns, relation_columns
 from vitrine.plans import layers, quarantine, suite
@@ -342,6 +342,14 @@ def search_products(spark: SparkSession, folder: str, query: str = DEFAULT_SEARC
     return A.search_products(read_table(spark, folder, "products"), query)
 
 
+def product_search_index(spark: SparkSession, folder: str, query: str = DEFAULT_SEARCH) -> DataFrame:
+    """Store the word index of all products and answer ``query`` from it; the whole index."""
+    target = new_run_folder(spark, "product_search_index")
+    search_index.write_index(search_index.word_entries(read_table(spark, folder, "products")), target)
+    search_index.search_index(spark, target, query).write.parquet(table_path(f"{target}-answers", "products"))
+    return search_index.read_index(spark, target)
+
+
 # Stock, baskets and customers.
 
 def stock_outs(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,9 +79,28 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Run folders named by this process; only these may be discarded.
+_NAMED_HERE: set[str] = set()
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never used folder under the work root for one run of a job."""
-    return f"{work_root(spark)}/vitrine/{purpose}/{uuid.uuid4().hex}"
+    folder = f"{work_root(spark)}/vitrine/{purpose}/{uuid.uuid4().hex}"
+    _NAMED_HERE.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a run folder that this process named itself, through Spark's own file system.
+
+    Any other path is refused with ValueError.  Frames that read the folder fail from
+    then on, so discard it only once everything built from it is stored.
+    """
+    if folder not in _NAMED_HERE:
+        raise ValueError(f"{folder} was not made by this run")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _NAMED_HERE.discard(folder)
 
 
 def keep(purpose: str) -> Callable[[DataFrame], DataFrame]:
