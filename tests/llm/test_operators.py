@@ -136,7 +136,21 @@ def test_boundaries_have_least_padding():
     lengths, counts = np.array([1.0, 2, 5, 9, 10, 30]), np.array([5.0, 1, 7, 2, 2, 1])
     cost = lambda ends: sum(n * (min(e for e in ends if e >= size) - size) for size, n in zip(lengths, counts))
     best = min(cost((*ends, 30)) for ends in itertools.combinations(lengths[:-1], 2))
-    assert cost(packing.best_boundaries(lengths, counts, lengths * counts, 3)) == best
+    assert cost(packing.best_boundaries(lengths, counts, 3)) == best
+    choose = np.random.default_rng(1)
+    for buckets in (1, 2, 4, 12):
+        lengths = np.unique(choose.integers(0, 5000, 9)).astype(float)
+        counts = choose.integers(1, 40, len(lengths)).astype(float)
+        best = min(cost((*ends, lengths[-1])) for ends in itertools.combinations(lengths[:-1], min(buckets, len(lengths)) - 1))
+        assert cost(packing.best_boundaries(lengths, counts, buckets)) == best
+
+
+def test_long_texts_are_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 500)
+    documents = spark.createDataFrame([(k % 7, "w " * 50) for k in range(100)], SCHEMA)
+    packed = packing.pack(documents, budget=200).collect()
+    shards = Counter(r.shard for r in packed)
+    assert len(packed) == 100 and len({(r.padded_to, r.shard) for r in packed}) > 1, shards
 
 
 def test_shared_turns_become_the_prompt(spark):
@@ -145,8 +159,12 @@ def test_shared_turns_become_the_prompt(spark):
     chats = {r.conv_id: r.turns for r in conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
     assert [len(chats[1]), len(chats[2])] == [2, 2]
     side = "array<struct<role: string, text: string>>"
-    pairs = spark.createDataFrame([(1, chats[1], chats[2]), (2, chats[1], chats[1]), (3, None, chats[1])], f"pair_id long, chosen {side}, rejected {side}")
-    one, equal, none = format_preferences(pairs).orderBy("pair_id").collect()
+    parts = [(None, "Hi"), ("assistant", None)]
+    pairs = spark.createDataFrame([(1, chats[1], chats[2]), (2, chats[1], chats[1]), (3, None, chats[1]), (4, parts, parts)],
+                                  f"pair_id long, chosen {side}, rejected {side}")
+    one, equal, none, partial = format_preferences(pairs).orderBy("pair_id").collect()
+    assert partial.shared_turns == 2 and partial.prompt == "<|user|>\nHi<|end|>\n<|assistant|>\n<|end|>\n"
+    assert format_preferences(pairs.limit(0)).collect() == []
     assert one.shared_turns == 1 and one.prompt == "<|user|>\nHi<|end|>\n"
     assert [tuple(s) for s in one.chosen] == [("<|assistant|>\n", False), ("Hello<|end|>\n", True)]
     assert equal.shared_turns == 2 and equal.chosen == [] == equal.rejected

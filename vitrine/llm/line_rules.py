@@ -17,7 +17,8 @@ SYMBOLS = "[#*$%&|<>]"
 FEWEST_WORDS = 50
 MOST_REPEATED = 0.5
 MOST_LOST = 0.5
-SENTENCE_END = r"""[.!?:;…]["'”’»)\]]*\s*$"""
+#: Marks that end sentences in Latin, Chinese, Japanese, Indic, Arabic, Armenian, Ethiopic and Tibetan script.
+SENTENCE_END = r"""[.!?:;…。．｡！？：；।॥؟۔؛։።፧།]["'”’»)\]」』）】》]*\s*$"""
 #: Bars or arrows between entries, or words that each end in exclamation marks.
 NAVIGATION = r"\s[|»›•]\s.*\s[|»›•](\s|$)|(!!\s+\S+){3}"
 #: Stock phrases of web pages and licence headers.
@@ -43,7 +44,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words
     (words in three-word runs that occur again in the text), base_failed, kept and
-    lost, the share of characters in failed lines.
+    lost, the share of characters in failed lines.  Repeated rows are judged alike.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -58,8 +59,9 @@ def judge_documents(documents: DataFrame) -> DataFrame:
                     sequence(0, greatest(size(words) - 3, 0)),
                     i -> shiftleft(xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)), bits) | i)))""")))
     repeated = runs.withColumn("repeated", F.expr("""
-        filter(runs, (run, k) -> shiftright(run, bits) = shiftright(get(runs, k - 1), bits)
-                              or shiftright(run, bits) = shiftright(get(runs, k + 1), bits))"""))
+        filter(runs, (run, k) -> exists(array(get(runs, k - 1), get(runs, k + 1)), other ->
+            shiftright(run, bits) = shiftright(other, bits)
+            and get(words, cast(run & (shiftleft(1L, bits) - 1) as int)) = get(words, cast(other & (shiftleft(1L, bits) - 1) as int))))"""))
     judged = repeated.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -69,4 +71,5 @@ def judge_documents(documents: DataFrame) -> DataFrame:
             transform(array(0, 1, 2), k -> (run & (shiftleft(1L, bits) - 1)) + k))))) as bigint)""").alias("n_repeat_words"),
         (1 - F.col("clean_chars") / F.greatest("n_chars", F.lit(1))).alias("lost"))
     failed = (F.col("n_words") < FEWEST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return judged.select("*", failed.alias("base_failed"), (~failed & (F.col("lost") <= MOST_LOST)).alias("kept"))
+    return (judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= MOST_LOST))
+            .select(*(c for c in judged.columns if c != "lost"), "base_failed", "kept", "lost"))

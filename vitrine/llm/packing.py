@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
-#: Lengths up to here are counted one by one, longer ones in steps of 1/64, so the histogram stays small.
-EXACT_LENGTHS = 2_048
-#: Texts that are batched together in one task; each such shard may end in one part-filled batch.
-SHARD_ROWS = 20_000
+#: Texts and tokens that are batched together in one task, about; each such shard may end in one part-filled batch.
+SHARD_ROWS, SHARD_TOKENS = 20_000, 4_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -24,28 +22,36 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
 
 
-def best_boundaries(length: np.ndarray, count: np.ndarray, total: np.ndarray, buckets: int) -> list[int]:
-    """Ends of at most ``buckets`` buckets over rising cells of lengths that minimise padding.
+def best_boundaries(length: np.ndarray, count: np.ndarray, buckets: int) -> list[int]:
+    """Ends of at most ``buckets`` buckets over rising lengths, ``count`` texts each, that minimise padding.
 
-    A cell has its longest length, the number of its texts and the sum of their lengths.
+    The best start of a bucket never moves back as its end moves on, so each round
+    settles the middle end first and then searches on both sides of its start only.
     """
     n = len(length)
-    counts, totals = np.concatenate(([0], np.cumsum(count))), np.concatenate(([0], np.cumsum(total)))
-    least = np.full(n + 1, np.inf)
-    least[0] = 0
-    cuts = []
-    for _ in range(min(buckets, n)):
-        following, cut = least.copy(), np.arange(n + 1)
-        for end in range(1, n + 1):
-            padded = least[:end] + length[end - 1] * (counts[end] - counts[:end]) - (totals[end] - totals[:end])
+    if not n:
+        return []
+    counts, totals = np.concatenate(([0], np.cumsum(count))), np.concatenate(([0], np.cumsum(length * count)))
+    least = np.concatenate(([0.0], length * counts[1:] - totals[1:]))  # all in one bucket
+    cuts = [np.zeros(n + 1, np.int64)]
+    for _ in range(min(buckets, n) - 1):
+        following, cut = np.zeros(n + 1), np.zeros(n + 1, np.int64)
+        open_ranges = [(1, n, 0, n - 1)]
+        while open_ranges:
+            first, last, low, high = open_ranges.pop()
+            if first > last:
+                continue
+            end = (first + last) // 2
+            starts = slice(low, min(end - 1, high) + 1)
+            padded = least[starts] + length[end - 1] * (counts[end] - counts[starts]) - (totals[end] - totals[starts])
             best = int(padded.argmin())
-            if padded[best] < following[end]:
-                following[end], cut[end] = padded[best], best
+            following[end], cut[end] = padded[best], low + best
+            open_ranges += [(first, end - 1, low, low + best), (end + 1, last, low + best, high)]
         least = following
         cuts.append(cut)
     ends, end = [], n
     for cut in reversed(cuts):
-        if cut[end] < end:
+        if end:
             ends.append(int(length[end - 1]))
             end = int(cut[end])
     return sorted(ends)
@@ -56,24 +62,22 @@ def pack(documents: DataFrame, length: Column | None = None, buckets: int = BUCK
 
     Rows equal in the last three form a batch: together, padded to ``padded_to``,
     they stay within ``budget``; a text that is longer on its own is a batch of one.
-    Null and empty texts have length 0 and are kept.  Columns of these names are replaced.
+    Null and empty texts have length 0 and are kept, and rows with equal ids are ordered by text.  Columns of these names are replaced.
     """
     documents = documents.drop("n_tokens", "padded_to", "shard", "batch")
     sized = documents.withColumn("n_tokens", (word_count(F.col("text")) if length is None else length).cast("long"))
-    step = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))) - 6).cast("long")
-    cell = F.when(F.col("n_tokens") <= EXACT_LENGTHS, F.col("n_tokens")).otherwise(F.ceil(F.col("n_tokens") / step) * step)
-    cells = (sized.groupBy(cell.alias("cell"))
-             .agg(F.max("n_tokens").alias("length"), F.count("*").alias("n"), F.sum("n_tokens").alias("total"))
-             .orderBy("length").toPandas())
-    ends = best_boundaries(*(cells[c].to_numpy(float) for c in ("length", "n", "total")), buckets) or [0]
-    sizes = [int(cells["n"][(cells["length"] <= end) & (cells["length"] > before)].sum())
-             for before, end in zip([-1, *ends], ends)]
+    lengths = sized.groupBy(F.col("n_tokens").alias("length")).agg(F.count("*").alias("n")).orderBy("length").toPandas().astype(float)
+    ends = best_boundaries(lengths["length"].to_numpy(), lengths["n"].to_numpy(), buckets) or [0]
+    sizes = []
+    for before, end in zip([-1, *ends], ends):
+        inside = lengths[(lengths["length"] <= end) & (lengths["length"] > before)]
+        sizes.append(max(inside["n"].sum() / SHARD_ROWS, (inside["n"] * inside["length"]).sum() / SHARD_TOKENS))
     padded, shards = F.lit(ends[-1]), F.lit(1)
     for end, size in reversed(list(zip(ends, sizes))):
         inside = F.col("n_tokens") <= end
         padded = F.when(inside, end).otherwise(padded)
-        shards = F.when(inside, -(-size // SHARD_ROWS) or 1).otherwise(shards)
-    order = Window.partitionBy("padded_to", "shard").orderBy("doc_id")
+        shards = F.when(inside, int(size) + 1).otherwise(shards)
+    order = Window.partitionBy("padded_to", "shard").orderBy("doc_id", F.xxhash64("text"))
     return (sized.withColumn("padded_to", padded.cast("long"))
             .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), shards).cast("int"))
             .withColumn("batch", F.floor((F.row_number().over(order) - 1)

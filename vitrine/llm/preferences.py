@@ -41,11 +41,13 @@ def format_preferences(pairs: DataFrame) -> DataFrame:
     """A row per pair: pair_id, shared_turns, prompt, chosen and rejected.
 
     ``pairs`` has pair_id and two arrays of (role, text), chosen and rejected; a
-    null array counts as empty.  If one conversation continues the other, or both
+    null array counts as empty, a null role as ``user`` and a null text as an empty one.  If one conversation continues the other, or both
     are equal, the shorter one's completion is empty.
     """
     none = F.expr("cast(array() as array<struct<role: string, text: string>>)")
-    both = pairs.select("pair_id", F.coalesce("chosen", none).alias("chosen"), F.coalesce("rejected", none).alias("rejected"))
+    whole = lambda side: F.transform(F.coalesce(side, none), lambda t: F.struct(
+        F.coalesce(t["role"], F.lit("user")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text"))).alias(side)
+    both = pairs.select("pair_id", whole("chosen"), whole("rejected"))
     # Where the turns first differ; past the end of one of them they always do.
     differs = F.array_position(F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b)), False)
     shared = F.when(differs > 0, differs - 1).otherwise(F.size("chosen")).cast("int")
