@@ -55,3 +55,10 @@ def test_top_products_breaks_ties_by_name(spark):
         {"product_id": 3, "name": "Beta"}])
     got = [tuple(r) for r in A.top_products(items, variants, products, k=2).collect()]
     assert [g[0] for g in got] == ["Beta", "Alpha"] and str(got[0][1]) == "15.00"
+
+
+def test_delivered_without_shipment_by_join(spark):
+    """Any shipment counts, shipped or not; repeated ones change nothing."""
+    orders = table(spark, "shop_orders", [{"order_id": k, "status": s} for k, s in enumerate(["delivered", "delivered", "Delivered", "paid", None])])
+    shipments = table(spark, "shipments", [{"shipment_id": 1, "order_id": 0}, {"shipment_id": 2, "order_id": 0}, {"shipment_id": 3, "order_id": None}])
+    assert [r.order_id for r in A.audit_delivered_without_shipment(orders, shipments).collect()] == [1]

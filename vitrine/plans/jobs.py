@@ -20,7 +20,7 @@ from vitrine.operators import gold as G
 from vitrine.operators import metrics as M
 from vitrine.operators import reconcile as X
 from vitrine.operators import rules as R
-from vitrine.operators import baskets, catalog, retention, search_index, stock
+from vitrine.operators import baskets, carts, catalog, retention, search_index, stock
 from vitrine.operators.categories import category_ancestry, category_revenue_rollup
 from vitrine.operators.privacy import audit_pii_columns, relation_columns
 from vitrine.plans import layers, quarantine, suite
@@ -362,6 +362,11 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.bought_together(line_facts(spark, folder)[1], read_table(spark, folder, "product_variants"), keep("baskets"))
 
 
+def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
+    """How often carts with each variant are abandoned, and the value left behind."""
+    return carts.cart_abandonment(*_raw(spark, folder, "carts", "cart_items", "product_variants"))
+
+
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Paying customers per monthly cohort and month since."""
     return retention.customer_retention(order_facts(spark, folder)[0], dim_customer(spark, folder))
