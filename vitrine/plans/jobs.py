@@ -20,7 +20,7 @@ from vitrine.operators import gold as G
 from vitrine.operators import metrics as M
 from vitrine.operators import reconcile as X
 from vitrine.operators import rules as R
-from vitrine.operators import baskets, carts, catalog, retention, search_index, stock
+from vitrine.operators import baskets, carts, catalog, cube, customers, flow, retention, search_index, stock
 from vitrine.operators.categories import category_ancestry, category_revenue_rollup
 from vitrine.operators.privacy import audit_pii_columns, relation_columns
 from vitrine.plans import layers, quarantine, suite
@@ -367,6 +367,26 @@ def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     return carts.cart_abandonment(*_raw(spark, folder, "carts", "cart_items", "product_variants"))
 
 
+def cart_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order placed from each converted cart, and what changed at checkout."""
+    return carts.cart_orders(*_raw(spark, folder, "carts", "cart_items", "shop_orders", "order_items"))
+
+
+def order_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves of orders between statuses per month, and how long they take."""
+    return flow.order_flow(*_raw(spark, folder, "order_status_history"))
+
+
+def customer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every paying customer."""
+    return customers.customer_scores(order_facts(spark, folder)[0])
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales for every selection of month, category and country."""
+    return cube.sales_cube(line_facts(spark, folder)[1], dim_product(spark, folder), *_raw(spark, folder, "shop_orders"))
+
+
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Paying customers per monthly cohort and month since."""
     return retention.customer_retention(order_facts(spark, folder)[0], dim_customer(spark, folder))
