@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Leading digits by which the values of a group are cut into slices.
-DIGITS = 4
+DIGITS = 3
 
 
 def _slice(value: Column) -> Column:
