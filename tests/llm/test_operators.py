@@ -43,6 +43,20 @@ def test_line_join_equals_brute_force(spark):
         assert r.text == "\n".join(t for n, t in enumerate(texts[r.doc_id].split("\n")) if (r.doc_id, n) not in expected)
 
 
+def test_lines_of_frequent_words_meet_by_pairs_of_them(spark):
+    from pyspark.sql import functions as F
+
+    choose, vocabulary = random.Random(6), prose(2, 24)
+    rows = [(k, " ".join(choose.sample(vocabulary, choose.randint(4, 12)))) for k in range(4000)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    firsts = line_dedup.describe_lines(documents).select(F.explode("firsts").alias("first"))
+    assert firsts.groupBy("first").count().agg(F.max("count")).first()[0] < 700  # a single word is in over 1,000 lines
+    sets = {sum(1 << vocabulary.index(word) for word in text.split()) for _, text in rows}
+    links = sum(5 * (a & b).bit_count() >= 4 * (a | b).bit_count() for a in sets for b in sets) - len(sets)
+    found = line_dedup.repeated_lines(documents).select("class_id", "links").distinct()
+    assert found.agg(F.sum("links")).first()[0] == links > 0
+
+
 def test_lines_of_a_very_long_text_are_compared(spark):
     lines = [f"w{k} x{k} common" for k in range(300_000)]
     lines[290_000:290_010] = lines[270_000:270_010]

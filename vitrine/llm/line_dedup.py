@@ -6,6 +6,8 @@ frequent; matching sets then share one of their first words (prefix filter), hav
 like sizes (length filter) and leave enough words behind the shared one
 (positional filter).  Lines with equal sets are one entry of the join, and a word
 that occurs once in the corpus can't be shared, so most lines never enter it.
+Frequent words would bring very many unlike lines together.  Where the first shared
+word is frequent, lines therefore only meet if they share the next one as well.
 
 Word frequencies are kept in a table of fixed size.  Words that fall on the same
 place count as equally frequent, which changes the order but no result.
@@ -27,8 +29,12 @@ from vitrine.llm.storage import stored
 #: Jaccard similarity as a fraction, so that limits are exact.
 ALIKE, OF = 4, 5
 SIMILARITY = ALIKE / OF
-#: Places in the table of word frequencies, one byte each.
+#: Places in the table of word frequencies.
 PLACES = 1 << 24
+#: Doublings from which a word is frequent: 1,024 lines.
+FREQUENT = 10
+#: Words of a line, at most, whose frequent words are paired; pairs grow with the square of this.
+PAIRED = 250
 PROBES = 2
 _ID_BITS = 40  # of a word's hash
 
@@ -70,18 +76,18 @@ def _place(word: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches):
-    """Rows (place, n): in how many lines of a task the words of a place occur, up to 255."""
-    counts = np.zeros(PLACES, np.uint8)
+    """Rows (place, n): in how many lines of a task the words of a place occur, up to 65,535."""
+    counts = np.zeros(PLACES, np.uint16)
     for _, column in tx.text_blocks(batches, 0):
         places, n = np.unique(_place(_line_words(column)[3]), return_counts=True)
-        counts[places] = np.minimum(counts[places] + n, 255)
+        counts[places] = np.minimum(counts[places] + n, 65_535)
     places = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), pa.array(counts[places].astype(np.int16))], ["place", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), pa.array(counts[places].astype(np.int32))], ["place", "n"])
 
 
 def word_frequencies(texts: DataFrame) -> np.ndarray:
     """Rank of frequency of each place: 0 for a single line, then by doublings."""
-    counts = (texts.mapInArrow(_count_words, "place int, n short").groupBy("place").agg(F.sum("n").alias("n"))
+    counts = (texts.mapInArrow(_count_words, "place int, n int").groupBy("place").agg(F.sum("n").alias("n"))
               .where("n > 1").select("place", F.floor(F.log2("n")).cast("byte").alias("rank")).toArrow())
     ranks = np.zeros(PLACES, np.uint8)
     ranks[counts["place"].to_numpy()] = counts["rank"].to_numpy()
@@ -93,6 +99,33 @@ def _entries(word: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return tx.mix(tx.per_row(tx.mix(word), bounds) + np.diff(bounds).astype(np.uint64))
 
 
+def _first_keys(word: np.ndarray, rank: np.ndarray, line: np.ndarray, place: np.ndarray, size: np.ndarray):
+    """Words, or pairs of words, by which lines meet: position of the (first) word, key, and the words before each.
+
+    Matching sets share their first common word within their prefixes, and their second
+    one within prefixes a word longer.  So a pair can stand for a frequent word.  Lines
+    of over PAIRED words keep single words, and so do those short enough to match them.
+    """
+    prefix = size - -(-size * ALIKE // OF) + 1
+    # Different sets of fewer than four words never match.
+    first = np.flatnonzero((place < prefix[line]) & (rank > 0) & (size[line] >= ALIKE))
+    frequent, words = rank[first] >= FREQUENT, size[line[first]]
+    alone = first[~frequent | (words * OF > PAIRED * ALIKE)]
+    # Hashes of the words before; 0 where there is none.
+    hashes = (tx.mix(word) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    before = np.where(place > 0, np.concatenate((hashes[-1:], hashes[:-1])), np.uint32(0))
+    at, keys, between = [alone], [word[alone]], [np.zeros(len(alone), np.uint32)]
+    first, step = first[frequent & (words <= PAIRED)], 1
+    while len(first := first[place[first] + step <= prefix[line[first]]]):
+        at.append(first)
+        keys.append(tx.mix(tx.mix(word[first]) + word[first + step]))
+        between.append(before[first + step] if step > 1 else np.zeros(len(first), np.uint32))
+        step += 1
+    at, keys, between = map(np.concatenate, (at, keys, between))
+    order = np.argsort(at, kind="stable")
+    return at[order], keys[order], before[at[order]], between[order]
+
+
 def _describe_lines(frequencies):
     """Rows of lines from (doc_id, row, text) batches; see ``describe_lines``."""
 
@@ -104,17 +137,16 @@ def _describe_lines(frequencies):
             rank = frequencies.value[_place(word)].astype(np.uint64)
             packed = _sorted_in_lines(line, (rank << np.uint64(_ID_BITS)) | word, _ID_BITS + 6)  # by rank, then id
             word = packed & np.uint64((1 << _ID_BITS) - 1)
-            shared = packed >> np.uint64(_ID_BITS) > 0
             bounds = np.searchsorted(line, np.arange(len(row) + 1))
             size = np.diff(bounds)
             bit = np.uint64(1) << (tx.mix(word) & np.uint64(63))
             parity = np.bitwise_xor.reduceat(bit, bounds[:-1])
             place = np.arange(len(word)) - bounds[line]
-            prefix = size - -(-size * ALIKE // OF) + 1
-            chosen = np.flatnonzero((place < prefix[line]) & shared)
+            chosen, keys, *before = _first_keys(word, packed >> np.uint64(_ID_BITS), line, place, size)
             ends = np.searchsorted(chosen, bounds).astype(np.int32)
             firsts = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
-                [pa.array(word[chosen].astype(np.int64)), pa.array(place[chosen].astype(np.int32))], ["word", "place"]))
+                [pa.array(keys.view(np.int64)), pa.array(place[chosen].astype(np.int32)),
+                 *(pa.array(hashes.view(np.int32)) for hashes in before)], ["key", "place", "before", "between"]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(number.astype(np.int32)),
                  pa.array(_entries(word, bounds).view(np.int64)), pa.array(size.astype(np.int32)), pa.array(parity.view(np.int64)), firsts],
@@ -132,7 +164,8 @@ def _entry_words(known):
             bounds = np.searchsorted(line, np.arange(len(row) + 1))
             entry = _entries(word, bounds).view(np.int64)
             chosen = np.flatnonzero(contains(known.value, entry, PROBES))
-            words = pa.array([word[bounds[k]:bounds[k + 1]].tobytes() for k in chosen], pa.binary())
+            data = np.ascontiguousarray(word.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_ID_BITS // 8])
+            words = pa.array([data[bounds[k]:bounds[k + 1]].tobytes() for k in chosen], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(entry[chosen]), words], ["entry", "words"])
 
     return work
@@ -141,40 +174,49 @@ def _entry_words(known):
 @F.arrow_udf(BooleanType())
 def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether two sets of words have a Jaccard similarity of at least SIMILARITY."""
-    out = []
-    for x, y in zip(a, b):
-        x, y = (np.frombuffer(value.as_buffer(), np.uint64) for value in (x, y))
-        shared = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(shared * (ALIKE + OF) >= (len(x) + len(y)) * ALIKE)
-    return pa.array(out, pa.bool_())
+    sizes, marked = [], []
+    for column in (a, b):
+        data = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _ID_BITS // 8)
+        words = np.zeros((len(data), 8), np.uint8)
+        words[:, :_ID_BITS // 8] = data
+        sizes.append(pc.binary_length(column).to_numpy(zero_copy_only=False) // (_ID_BITS // 8))
+        row = np.repeat(np.arange(len(column), dtype=np.uint64), sizes[-1])
+        marked.append((row << np.uint64(_ID_BITS)) | words.view("<u8").ravel())
+    marked = np.concatenate(marked)
+    marked.sort()
+    twice = marked[1:][marked[1:] == marked[:-1]] >> np.uint64(_ID_BITS)
+    shared = np.bincount(twice.astype(np.int64), minlength=len(a))
+    return pa.array(shared * (ALIKE + OF) >= (sizes[0] + sizes[1]) * ALIKE)
 
 
 def describe_lines(documents: DataFrame) -> DataFrame:
     """A row per line that has a word.
 
     ``row`` names the document (a hash of id and text), ``entry`` the set of
-    words; ``firsts`` are those of its first words that other lines may have,
+    words; ``firsts`` are those of its first words, or pairs of them, that other lines may have,
     ``parity`` a 64-bit digest in which sets of few differences differ in few bits.
     """
     rows = documents.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     frequencies = documents.sparkSession.sparkContext.broadcast(word_frequencies(rows.select("text")))
     return stored(rows.mapInArrow(_describe_lines(frequencies), (
         "doc_id long, row long, line int, entry long, size int, parity long, "
-        "firsts array<struct<word: long, place: int>>")), "lines")
+        "firsts array<struct<key: long, place: int, before: int, between: int>>")), "lines")
 
 
 def matching_entries(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of different word sets with a Jaccard similarity of at least SIMILARITY."""
-    # Both sides of the join, and the step that drops copies, share one shuffle by word.
+    # Both sides of the join, and the step that drops copies, share one shuffle by key.
     keys = (lines.select("entry", "size", "parity", F.explode("firsts").alias("first"))
-            .select("entry", "size", "parity", "first.word", "first.place").repartition("word").distinct())
+            .select("entry", "size", "parity", "first.*").repartition("key").distinct())
     a, b = keys.alias("a"), keys.alias("b")
     # The sets share at least ALIKE / (ALIKE + OF) of their sizes' sum, and so differ in the rest at most.
     both = F.col("a.size") + F.col("b.size")
     left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    pairs = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.entry") < F.col("b.entry"))
+    # Lines meet by their first common words only; after an equal word they have met before.
+    first = [(F.col(f"a.{name}") == 0) | (F.col(f"a.{name}") != F.col(f"b.{name}")) for name in ("before", "between")]
+    pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.entry") < F.col("b.entry"))
                     & (F.col("a.size") * OF >= F.col("b.size") * ALIKE) & (F.col("b.size") * OF >= F.col("a.size") * ALIKE)
-                    & (left * (ALIKE + OF) >= both * ALIKE)
+                    & (left * (ALIKE + OF) >= both * ALIKE) & first[0] & first[1]
                     & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) * (ALIKE + OF) <= both * (OF - ALIKE)))
              .select(F.col("a.entry").alias("a"), F.col("b.entry").alias("b")).distinct())
     pairs = stored(pairs, "candidates")
