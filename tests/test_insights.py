@@ -9,11 +9,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import table
 from vitrine.operators.baskets import bought_together
 from vitrine.operators.catalog import column_sketches, merged_catalog
 from vitrine.operators.changes import row_changes
+from vitrine.operators.cube import sales_cube
 from vitrine.operators.stock import stock_outs
 from vitrine.plans import jobs
 from vitrine.sources.tables import keep
@@ -118,3 +120,23 @@ def test_row_changes_swap_with_the_days(spark):
     assert found(before, after) == changed | {(5, "removed", None), (7, "added", None)}
     assert found(after, before) == changed | {(5, "added", None), (7, "removed", None)}
     assert found(before, before) == set()
+
+
+def test_cube_deals_rows_out_before_it_adds_them_up(spark):
+    lines = spark.createDataFrame(
+        [(1, 10, 7, 20260105, "BRL", 2, 5.0, True), (1, 11, 7, 20260105, "BRL", 1, 3.0, True), (2, 10, 7, 20260210, "BRL", 1, 4.0, True),
+         (3, 10, None, 20260210, "BRL", 1, 1.0, True), (4, 10, 8, 20260210, "BRL", 9, 9.0, False)],
+        "order_id long, product_key long, customer_key long, date_key int, currency string, qty int, line_total double, has_captured_payment boolean",
+    ).withColumn("line_total", F.col("line_total").cast("decimal(12,2)"))
+    products = spark.createDataFrame([(10, 1), (11, 2)], "product_key long, category_id long")
+    orders = spark.createDataFrame([(1, "BR"), (2, "BR"), (3, None), (4, "BR")], "order_id long, ship_country_code string")
+    cube = sales_cube(lines, products, orders)
+    total = cube.where("detail = 'total'").first()
+    assert (total.orders, total.customers, total.units, float(total.merchandise_revenue)) == (3, 1, 5, 13.0)
+    found = {r.category_id: (r.orders, r.customers, r.units) for r in cube.where("detail = 'category_id'").collect()}
+    assert found == {1: (3, 1, 4), 2: (1, 1, 1)}
+    # The step that takes the rows of all selections passes them on instead of holding them.
+    steps = [line.strip(" :+-") for line in cube._jdf.queryExecution().sparkPlan().toString().splitlines()]
+    at = next(k for k, step in enumerate(steps) if step.startswith("Generate"))
+    above = next(step for step in reversed(steps[:at]) if not step.startswith("Project"))
+    assert above.startswith("Exchange"), above

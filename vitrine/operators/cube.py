@@ -36,6 +36,8 @@ def sales_cube(fct_order_items: DataFrame, dim_product: DataFrame, orders: DataF
     sums = F.sum("units").alias("units"), summed(F.col("merchandise_revenue")).alias("merchandise_revenue")
     return (lines.select("currency", "order_id", "customer_key", "units", "merchandise_revenue", F.explode(F.array(*selections)).alias("cell"))
             .select("currency", "cell.*", "order_id", "customer_key", "units", "merchandise_revenue")
+            # Nearly all of these rows differ: dealt out first, no task holds the rows of all selections to add them up.
+            .repartition(*cells, "customer_key", "order_id")
             .groupBy(*cells, "customer_key", "order_id").agg(*sums)
             .groupBy(*cells, "customer_key").agg(F.count(F.lit(1)).alias("orders"), *sums)
             .groupBy(*cells).agg(F.sum("orders").alias("orders"), F.count("customer_key").alias("customers"), *sums))
