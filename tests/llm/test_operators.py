@@ -91,6 +91,22 @@ def test_copies_are_found_among_texts_that_share_a_passage(spark):
     assert len(set(classes.values())) >= 199
 
 
+def test_copies_are_found_where_every_shingle_is_frequent(spark):
+    import itertools
+
+    # Made-up texts of four out of ten passages: unlike ones share up to 75 % of their words, and only copies all four.
+    passages, rows = [prose(20 + k, 40) for k in range(10)], []
+    for k, chosen in enumerate(itertools.combinations(passages, 4)):
+        words = sum(chosen, [])
+        rows.append((k, " ".join(words)))
+        for at in (20, 60, 100, 140):
+            words[at] = f"changed{k}"
+        rows.append((1000 + k, " ".join(words)))
+    classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(classes[k] == classes[1000 + k] for k in range(210))
+    assert len(set(classes.values())) == 210
+
+
 def test_banded_similarity_counts_common_words():
     import numpy as np
 
