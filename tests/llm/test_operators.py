@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from vitrine.llm import decontamination, language, line_dedup, line_rules, near_duplicates, packing, quality_model, toxicity, url_filter
@@ -64,6 +66,18 @@ def test_lines_of_a_very_long_text_are_compared(spark):
     assert sorted(r.line for r in found.collect()) == list(range(290_000, 290_010))
 
 
+def test_lines_are_removed_from_few_texts_at_a_time(spark):
+    texts = pa.array(["\n".join(f"text {k} line {n}" for n in range(1000)) for k in range(500)])
+    tracemalloc.start()
+    try:
+        cleaned = line_dedup._without.func(texts, pa.array([[0, 999]] * 500))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert cleaned[499].as_py() == "\n".join(f"text 499 line {n}" for n in range(1, 999))
+    assert peak < texts.nbytes / 2
+
+
 def test_near_copies_share_a_class(spark):
     rows = [(k, " ".join(prose(k))) for k in range(30)]
     for k in range(30, 60):  # every copy has a few words changed

@@ -252,13 +252,16 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
 @F.arrow_udf(StringType())
 def _without(text: pa.Array, removed: pa.Array) -> pa.Array:
-    out = []
-    for value, lines in zip(text.to_pylist(), removed.to_pylist()):
-        if lines and value is not None:
-            gone = set(lines)
-            value = "\n".join(line for k, line in enumerate(value.split("\n")) if k not in gone)
-        out.append(value)
-    return pa.array(out, pa.string())
+    done = [pa.array([], pa.string())]
+    for first, part in tx.blocks(text):  # only one block's texts are Python objects at a time
+        out = []
+        for value, lines in zip(part.to_pylist(), removed.slice(first, len(part)).to_pylist()):
+            if lines and value is not None:
+                gone = set(lines)
+                value = "\n".join(line for k, line in enumerate(value.split("\n")) if k not in gone)
+            out.append(value)
+        done.append(pa.array(out, pa.string()))
+    return pa.concat_arrays(done)
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
