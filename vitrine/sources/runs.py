@@ -48,12 +48,14 @@ class RunStore:
         return self._spark.read.parquet(run.folder)
 
     def clean(self, keep: int = 2) -> list[Run]:
-        """Delete all runs but the ``keep`` newest published ones and those with readers; returns the deleted."""
+        """Delete all runs but the ``keep`` newest published ones and those with readers.
+
+        Returns all runs deleted so far, so a repeated call deletes nothing and returns the same.
+        """
         if keep < 1:
             raise ValueError("at least one published run is kept")
         newest = [id(r) for r in self.runs if r.published and r.stored][-keep:]
-        replaced = [r for r in self.runs if r.stored and not r.readers and id(r) not in newest]
-        for run in replaced:
+        for run in [r for r in self.runs if r.stored and not r.readers and id(r) not in newest]:
             discard(self._spark, run.folder)
             run.stored = False
-        return replaced
+        return [r for r in self.runs if not r.stored]
